@@ -137,8 +137,15 @@ DISEASE_SUBJECTS = [
     ("cholera", ["Cholera cases"], []),
 ]
 
-# Default control-total subjects checked on every report.
-CONTROL_SUBJECTS = ["Dengue cases", "Swine flu cases", "Swine flu deaths", "Total births", "Infant deaths"]
+# Default control totals checked on every report: subject and expected
+# annual total.
+CONTROL_TOTALS = [
+    ("Dengue cases", 6390),
+    ("Swine flu cases", 703),
+    ("Swine flu deaths", 157),
+    ("Total births", 54669),
+    ("Infant deaths", 2040),
+]
 
 # Raw pollutant names (trimmed, lowercased) and their canonical names.
 POLLUTANT_ALIASES = {"pm25": "pm25", "pm2.5": "pm25", "pm10": "pm10", "no2": "no2"}
