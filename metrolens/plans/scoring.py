@@ -10,10 +10,59 @@ from metrolens import config
 from metrolens.functions import norm_key, round_dp, strip_ws
 from metrolens.operators import requests as rq
 from metrolens.operators import scoring as sc
+from metrolens.plans.sqltext import norm, scores_from
 from metrolens.sources.tables import Tables, small_table
 
 SCORE_COLS = config.SCORE_COLUMNS
 
+# DuckDB check of scores_all_personas: every city per persona, scaled over
+# all cities.
+SCORES_ALL_PERSONAS_SQL = f"""
+SELECT city_name, persona, state, region, income_score, affordability_score, healthcare_score,
+       environment_score, career_growth_score, family_fit_score, adjusted_life_score
+FROM ({scores_from("(SELECT c.*, p.persona FROM city_master c CROSS JOIN "
+                   "(SELECT unnest(['budget_focused', 'early_career', 'family_focused']) AS persona) p)",
+                   "persona", "false")})
+"""
+
+# DuckDB check of compare_requests_batch: requests validated, cities scaled
+# within each valid request, ranked by rounded composite then name.
+COMPARE_REQUESTS_BATCH_SQL = f"""
+WITH r AS (
+  SELECT request_id, persona, coalesce(has_children, false) AS kids, user_monthly_income AS income,
+         years_experience AS exp, len(cities) AS n_listed, unnest(cities) AS typed,
+         generate_subscripts(cities, 1) AS position
+  FROM compare_requests
+), m AS (
+  SELECT r.*, c.* EXCLUDE (city_name), c.city_name
+  FROM r LEFT JOIN city_master c ON {norm("r.typed")} = lower(c.city_name)
+), v AS (
+  SELECT m.*,
+    count(*) FILTER (WHERE city_name IS NULL) OVER (PARTITION BY request_id) AS n_unknown,
+    count(DISTINCT city_name) OVER (PARTITION BY request_id) AS n_distinct,
+    count(city_name) OVER (PARTITION BY request_id) AS n_matched
+  FROM m
+), ok AS (
+  SELECT * FROM v
+  WHERE persona IN ('early_career', 'family_focused', 'budget_focused') AND income > 0
+    AND exp BETWEEN 0 AND 50 AND n_listed BETWEEN 2 AND 3 AND n_unknown = 0 AND n_distinct = n_matched
+), s AS ({scores_from("ok", "request_id", "kids")})
+SELECT request_id, CAST(position AS INTEGER) AS position, city_name, income_score, affordability_score,
+       healthcare_score, environment_score, career_growth_score, family_fit_score, adjusted_life_score,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY adjusted_life_score DESC NULLS LAST,
+                               city_name) AS INTEGER) AS rank,
+       row_number() OVER (PARTITION BY request_id ORDER BY adjusted_life_score DESC NULLS LAST,
+                          city_name) = 1 AS is_winner
+FROM s
+"""
+
+# DuckDB check of city_list.
+CITY_LIST_SQL = """
+SELECT city_id, city_name, state, region, cost_of_living_index, avg_monthly_rent_1bhk, avg_salary_fresher,
+       pollution_aqi_avg, hospital_beds_per_lakh, tech_job_count_index
+FROM city_master
+"""
+
 
 # ---------------------------------------------------------------- all cities
 
