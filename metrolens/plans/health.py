@@ -11,6 +11,122 @@ from metrolens.operators import facilities as fa
 from metrolens.operators import health as he
 from metrolens.operators import reports as rp
 from metrolens.sources.tables import Tables, small_table
+from metrolens.plans.sqltext import norm
+
+_CANON = "(SELECT lower(city_name) AS k, city_name FROM city_master)"
+_BEDS = ("CASE WHEN regexp_full_match(trim(beds, E' \\t\\n\\r'), '[0-9]+(\\.[0-9]+)?') "
+         "THEN CAST(trunc(CAST(trim(beds, E' \\t\\n\\r') AS DOUBLE)) AS BIGINT) ELSE 0 END")
+
+# DuckDB check of clean_numeric_columns: typed bed text to an integer.
+CLEAN_NUMERIC_COLUMNS_SQL = f"""
+SELECT facility_row_id, {_BEDS} AS beds_value, {_BEDS} > 0 AS has_beds FROM facilities
+"""
+
+# DuckDB check of facility_rollup: per-city counts, beds, ownership and
+# provenance by layout rule.
+FACILITY_ROLLUP_SQL = f"""
+WITH f AS (
+  SELECT c.city_name, f.layout, {_BEDS} AS b, lower(trim(f.facility_type, E' \\t\\n\\r')) AS ty
+  FROM facilities f JOIN {_CANON} c ON {norm("f.city")} = c.k
+), p AS (
+  SELECT *, CASE layout
+      WHEN 'municipal_split' THEN coalesce(contains(ty, 'municipal'), false)
+      WHEN 'registration' THEN true
+      WHEN 'component_deaths' THEN coalesce(ty IN ('govt', 'ward council', 'district council'), false)
+      WHEN 'sex_split' THEN coalesce(ty IN ('govt', 'council'), false)
+      WHEN 'rates_given' THEN coalesce(ty IN ('govt', 'corporation', 'municipal'), false)
+      ELSE false END AS pub FROM f
+), a AS (
+  SELECT city_name, min(layout) AS layout, count(*) AS total_facilities, sum(b) AS total_beds,
+         count(*) FILTER (WHERE pub) AS public_count, count(*) FILTER (WHERE b > 0) AS with_beds
+  FROM p GROUP BY city_name
+)
+SELECT city_name, total_facilities, CAST(total_beds AS BIGINT) AS total_beds, public_count,
+       total_facilities - public_count AS private_count,
+       CASE layout WHEN 'municipal_split' THEN with_beds > 0 WHEN 'registration' THEN false
+            ELSE with_beds * 2 > total_facilities END AS has_bed_data,
+       CASE layout WHEN 'municipal_split' THEN 'real' WHEN 'registration' THEN 'real'
+            WHEN 'rates_given' THEN 'real' ELSE 'synthetic' END AS data_source,
+       CASE layout WHEN 'municipal_split' THEN 0.80 WHEN 'registration' THEN 0.75
+            WHEN 'rates_given' THEN 1.00 ELSE 0.70 END::DOUBLE AS data_confidence
+FROM a
+"""
+
+# DuckDB check of facility_type_counts.
+FACILITY_TYPE_COUNTS_SQL = f"""
+SELECT c.city_name, lower(trim(f.facility_type, E' \\t\\n\\r')) AS facility_type, count(*) AS n
+FROM facilities f JOIN {_CANON} c ON {norm("f.city")} = c.k GROUP BY ALL
+"""
+
+# DuckDB check of ward_coverage.
+WARD_COVERAGE_SQL = f"""
+SELECT c.city_name,
+       count(DISTINCT nullif(trim(f.ward, E' \\t\\n\\r'), '')) AS n_wards,
+       count(DISTINCT nullif(trim(f.zone_no, E' \\t\\n\\r'), '')) AS n_zones
+FROM facilities f JOIN {_CANON} c ON {norm("f.city")} = c.k GROUP BY ALL
+"""
+
+# DuckDB check of vital_ratios.
+VITAL_RATIOS_SQL = """
+SELECT row_id,
+  CASE WHEN layout = 'municipal_split' THEN municipal_births / nullif(total_births, 0) END AS municipal_birth_share,
+  CASE WHEN layout = 'municipal_split' THEN municipal_deaths / nullif(total_deaths, 0) END AS municipal_death_share,
+  CASE WHEN layout = 'registration' THEN births_registered / nullif(births_reported, 0) END AS births_completeness,
+  CASE WHEN layout = 'registration' THEN deaths_registered / nullif(deaths_reported, 0) END AS deaths_completeness,
+  CASE WHEN layout = 'component_deaths' THEN deaths_male / nullif(total_deaths, 0) END AS male_death_share,
+  CASE WHEN layout = 'sex_split' THEN births_female / nullif(births_male, 0) * 1000.0 END AS female_per_1000_male
+FROM vital_rows
+"""
+
+# DuckDB check of component_sum_check.
+COMPONENT_SUM_CHECK_SQL = f"""
+SELECT c.city_name, count(*) AS checked,
+       count(*) FILTER (WHERE deaths_male + deaths_female + deaths_others <> total_deaths) AS mismatched
+FROM vital_rows v JOIN {_CANON} c ON {norm("v.city")} = c.k
+WHERE layout = 'component_deaths' AND deaths_male IS NOT NULL AND deaths_female IS NOT NULL
+  AND deaths_others IS NOT NULL AND total_deaths IS NOT NULL
+GROUP BY ALL
+"""
+
+# DuckDB check of estimate_missing_facilities.
+ESTIMATE_MISSING_FACILITIES_SQL = f"""
+WITH m AS (
+  SELECT city_name,
+         CAST(greatest(round_even(coalesce(health_centres_per_lakh, 0) * 105.0, 0), 1) AS BIGINT) AS total_facilities,
+         CAST(round_even(coalesce(hospital_beds_per_lakh, 0) * 105.0, 0) AS BIGINT) AS total_beds
+  FROM city_master WHERE lower(city_name) NOT IN (SELECT {norm("city")} FROM facilities)
+)
+SELECT city_name, total_facilities, total_beds,
+       CAST(round_even(total_facilities * 0.37, 0) AS BIGINT) AS public_count,
+       total_facilities - CAST(round_even(total_facilities * 0.37, 0) AS BIGINT) AS private_count,
+       false AS has_bed_data, 'estimate' AS data_source, 0.45::DOUBLE AS data_confidence
+FROM m
+"""
+
+# DuckDB check of population_interpolate: piecewise-linear population per
+# city and year with vital rows.
+POPULATION_INTERPOLATE_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT c.city_name, CAST(trunc(CAST(trim(v.year) AS DOUBLE)) AS INTEGER) AS year
+  FROM vital_rows v JOIN {_CANON} c ON {norm("v.city")} = c.k
+), a AS (
+  SELECT c.city_name, a.year AS y, a.population AS p FROM population_anchors a JOIN {_CANON} c ON {norm("a.city_name")} = c.k
+), s AS (
+  SELECT city_name, list(struct_pack(y := y, p := p) ORDER BY y) AS an FROM a GROUP BY city_name
+), j AS (
+  SELECT v.city_name, v.year, s.an, len(s.an) AS n FROM v LEFT JOIN s USING (city_name)
+)
+SELECT city_name, year, CAST(CASE
+  WHEN an IS NULL THEN NULL
+  WHEN n = 1 THEN an[1].p
+  WHEN year <= an[1].y THEN greatest(trunc(an[1].p + ((an[2].p - an[1].p)::DOUBLE / (an[2].y - an[1].y)) * (year - an[1].y)), 1)
+  WHEN year >= an[n].y THEN greatest(trunc(an[n].p + ((an[n].p - an[n-1].p)::DOUBLE / (an[n].y - an[n-1].y)) * (year - an[n].y)), 1)
+  ELSE (SELECT trunc(lo.p + ((year - lo.y)::DOUBLE / (hi.y - lo.y)) * (hi.p - lo.p))
+        FROM (SELECT list_filter(an, lambda e: e.y <= year)[-1] AS lo, list_filter(an, lambda e: e.y > year)[1] AS hi))
+  END AS BIGINT) AS pop_estimate
+FROM j
+"""
+
 
 
 def health_table(t: Tables) -> DataFrame:

@@ -8,6 +8,30 @@ from pyspark.sql import functions as F
 from metrolens import config
 from metrolens.operators import salary as sa
 from metrolens.sources.tables import Tables
+from metrolens.plans.sqltext import norm, py_round
+
+# DuckDB check of salary_requests_batch: accepted requests with the
+# equivalent salary (2 dp) and multiplier of the rounded salary (4 dp).
+SALARY_REQUESTS_BATCH_SQL = f"""
+WITH r AS (
+  SELECT q.request_id, s.city_name AS source_city, t.city_name AS target_city, q.current_salary,
+         {py_round("q.current_salary * (t.cost_of_living_index / s.cost_of_living_index)", 2)} AS equivalent_salary
+  FROM salary_requests q
+  JOIN city_master s ON {norm("q.source_city")} = lower(s.city_name)
+  JOIN city_master t ON {norm("q.target_city")} = lower(t.city_name)
+  WHERE q.current_salary > 0 AND s.city_name <> t.city_name
+)
+SELECT *, {py_round("equivalent_salary / current_salary", 4)} AS multiplier FROM r
+"""
+
+# DuckDB check of salary_matrix: every ordered city pair at 100,000.
+SALARY_MATRIX_SQL = f"""
+SELECT s.city_name AS source_city, t.city_name AS target_city,
+       CASE WHEN s.city_name = t.city_name THEN 100000.0
+            ELSE {py_round("100000.0 * (t.cost_of_living_index / s.cost_of_living_index)", 2)} END AS required
+FROM city_master s CROSS JOIN city_master t
+"""
+
 
 
 def checked_salary_requests(spark: SparkSession, base_dir: str) -> DataFrame:

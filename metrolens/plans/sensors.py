@@ -9,6 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from metrolens.operators import sensors as se
 from metrolens.sources.tables import Tables
 
+# DuckDB check of station_city_assign.
+STATION_CITY_ASSIGN_SQL = """
+SELECT s.location_id, c.city_name FROM stations s JOIN city_master c
+  ON s.latitude BETWEEN c.min_lat AND c.max_lat AND s.longitude BETWEEN c.min_lon AND c.max_lon
+"""
+
+# DuckDB check of sensor_daily_batch (as of 2024-12-31, 90 days).
+SENSOR_DAILY_BATCH_SQL = """
+WITH r AS (
+  SELECT DISTINCT location_id, sensor_id, parameter, value, unit, datetime_local, fetched_at
+  FROM air_readings
+  WHERE value IS NOT NULL AND NOT isnan(value)
+    AND lower(trim(parameter)) IN ('pm25', 'pm2.5', 'pm10', 'no2')
+), k AS (
+  SELECT location_id, CAST(substr(datetime_local, 1, 10) AS DATE) AS measure_date, value,
+         CASE lower(trim(parameter)) WHEN 'pm2.5' THEN 'pm25' ELSE lower(trim(parameter)) END AS p
+  FROM r
+), a AS (
+  SELECT s.location_id, c.city_name FROM stations s JOIN city_master c
+    ON s.latitude BETWEEN c.min_lat AND c.max_lat AND s.longitude BETWEEN c.min_lon AND c.max_lon
+)
+SELECT a.city_name, k.measure_date,
+       avg(value) FILTER (WHERE p = 'pm25') AS pm25, avg(value) FILTER (WHERE p = 'pm10') AS pm10,
+       avg(value) FILTER (WHERE p = 'no2') AS no2
+FROM k JOIN a USING (location_id)
+WHERE k.measure_date > DATE '2024-12-31' - INTERVAL 90 DAY AND k.measure_date <= DATE '2024-12-31'
+GROUP BY ALL
+"""
+
+# DuckDB check of standardise_labels.
+STANDARDISE_LABELS_SQL = """
+SELECT parameter,
+       CASE lower(trim(parameter)) WHEN 'pm25' THEN 'pm25' WHEN 'pm2.5' THEN 'pm25' WHEN 'pm10' THEN 'pm10'
+            WHEN 'no2' THEN 'no2' END AS canonical, count(*) AS n
+FROM air_readings GROUP BY parameter
+"""
+
+
 
 def station_city_assign(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
