@@ -1,7 +1,7 @@
 """Tolerant CSV reading.
 
 Files are read as UTF-8 (a leading byte-order mark is dropped by the CSV
-reader).  A file with bytes that are not valid UTF-8 is read again, whole,
+reader).  A file with a line that is not valid UTF-8 is read again, whole,
 as Latin-1.  Only the names of such files reach the driver.  Header names
 are stripped of surrounding blanks.
 """
@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REPLACEMENT_CHAR = "\ufffd"
-
-
 def undecodable_files(spark: SparkSession, path: str) -> list[str]:
-    """Files under ``path`` whose text holds a byte sequence that UTF-8
-    cannot decode (seen as the replacement character)."""
+    """Files under ``path`` with a line that is not valid UTF-8.
+
+    The text source keeps each line's raw bytes, so the check runs on the
+    executors line by line; only the distinct file names come back.
+    """
     text = spark.read.text(path).select(F.input_file_name().alias("f"), "value")
-    bad = text.where(F.col("value").contains(REPLACEMENT_CHAR)).select("f").distinct()
+    bad = text.where(~F.is_valid_utf8("value")).select("f").distinct()
     return [r.f for r in bad.collect()]
 
 
