@@ -127,6 +127,29 @@ SELECT city_name, year, CAST(CASE
 FROM j
 """
 
+# DuckDB check of vitals_health_summary: layout totals, interpolated
+# population, rates per 1,000 (given rates passed through) and the ratio.
+VITALS_HEALTH_SUMMARY_SQL = f"""
+WITH pop AS ({POPULATION_INTERPOLATE_SQL}), v AS (
+  SELECT v.*, c.city_name, CAST(trunc(CAST(trim(v.year) AS DOUBLE)) AS INTEGER) AS y,
+    CASE layout WHEN 'registration' THEN births_reported WHEN 'sex_split' THEN births_male + births_female
+                ELSE total_births END AS b,
+    CASE layout WHEN 'registration' THEN deaths_reported WHEN 'sex_split' THEN deaths_male + deaths_female
+                ELSE total_deaths END AS d
+  FROM vital_rows v JOIN {_CANON} c ON {norm("v.city")} = c.k
+)
+SELECT v.row_id, v.city_name, v.y AS year, v.layout, v.b AS total_births, v.d AS total_deaths,
+  v.infant_deaths, pop.pop_estimate,
+  CASE WHEN layout = 'rates_given' THEN v.crude_birth_rate_per_1000
+       ELSE v.b / nullif(pop.pop_estimate, 0) * 1000.0 END AS crude_birth_rate_per_1000,
+  CASE WHEN layout = 'rates_given' THEN v.crude_death_rate_per_1000
+       ELSE v.d / nullif(pop.pop_estimate, 0) * 1000.0 END AS crude_death_rate_per_1000,
+  v.d / nullif(v.b, 0) AS death_birth_ratio,
+  layout = 'sex_split' AND coalesce(lower(trim(v.partial_year)) IN ('true', 'yes', '1'), false) AS partial_year,
+  coalesce(v.data_source, 'real') AS data_source
+FROM v LEFT JOIN pop ON pop.city_name = v.city_name AND pop.year = v.y
+"""
+
 
 
 def health_table(t: Tables) -> DataFrame:
