@@ -150,6 +150,56 @@ SELECT v.row_id, v.city_name, v.y AS year, v.layout, v.b AS total_births, v.d AS
 FROM v LEFT JOIN pop ON pop.city_name = v.city_name AND pop.year = v.y
 """
 
+_FULL = f"(SELECT * FROM ({VITALS_HEALTH_SUMMARY_SQL}) WHERE NOT partial_year)"
+
+# DuckDB check of latest_complete_year.
+LATEST_COMPLETE_YEAR_SQL = f"""
+SELECT city_name, year, row_id, total_births, total_deaths, crude_death_rate_per_1000
+FROM {_FULL} QUALIFY row_number() OVER (PARTITION BY city_name ORDER BY year DESC, row_id) = 1
+"""
+
+# DuckDB check of recent_health_years.
+RECENT_HEALTH_YEARS_SQL = f"""
+SELECT * FROM (
+  SELECT city_name, CAST(row_number() OVER (PARTITION BY city_name ORDER BY year DESC, row_id) AS INTEGER) AS seq,
+         year, total_births, total_deaths, infant_deaths FROM {_FULL}
+) WHERE seq <= 10
+"""
+
+# DuckDB check of vitals_summary.
+VITALS_SUMMARY_SQL = f"""
+SELECT city_name, count(*) AS n_rows, min(year) AS first_year, max(year) AS last_year,
+       CAST(sum(total_births) FILTER (WHERE NOT partial_year) AS BIGINT) AS sum_births,
+       CAST(sum(total_deaths) FILTER (WHERE NOT partial_year) AS BIGINT) AS sum_deaths,
+       avg(death_birth_ratio) FILTER (WHERE NOT partial_year) AS mean_death_birth_ratio,
+       count(*) FILTER (WHERE partial_year) AS partial_years
+FROM ({VITALS_HEALTH_SUMMARY_SQL}) GROUP BY city_name
+"""
+
+# DuckDB check of year_over_year.
+YEAR_OVER_YEAR_SQL = f"""
+WITH y AS (
+  SELECT city_name, year, total_births AS b, total_deaths AS d FROM {_FULL}
+  QUALIFY row_number() OVER (PARTITION BY city_name, year ORDER BY row_id) = 1
+)
+SELECT c.city_name, c.year,
+       (c.b / nullif(p.b, 0) - 1) * 100 AS births_change_pct,
+       (c.d / nullif(p.d, 0) - 1) * 100 AS deaths_change_pct
+FROM y c LEFT JOIN y p ON p.city_name = c.city_name AND p.year = c.year - 1
+"""
+
+# DuckDB check of complete_periods.
+COMPLETE_PERIODS_SQL = f"""
+SELECT row_id, city_name, year, total_births, total_deaths FROM {_FULL}
+"""
+
+# DuckDB check of health_summary_export.
+HEALTH_SUMMARY_EXPORT_SQL = f"""
+SELECT h.row_id, h.city_name, h.year, h.total_births, h.total_deaths, h.crude_death_rate_per_1000,
+       c.hospital_beds_per_lakh, c.health_centres_per_lakh, c.crude_death_rate AS static_death_rate
+FROM {_FULL} h LEFT JOIN city_master c ON c.city_name = h.city_name
+"""
+
 
 
 def health_table(t: Tables) -> DataFrame:
