@@ -356,8 +356,14 @@ def rebuild_city_master(t: Tables) -> DataFrame:
     return j.select(*cols)
 
 
+CITY_MASTER_BUILD_COLUMNS = ["city_id", "city_name", "hospital_beds_per_lakh", "health_centres_per_lakh",
+                             "crude_death_rate", "cost_of_living_index"]
+
+
 def city_master_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rebuild_city_master(Tables(spark, base_dir))
+    """The refreshed health columns of the rebuilt city dimension; the
+    written table (`write_city_master`) keeps every column."""
+    return rebuild_city_master(Tables(spark, base_dir)).select(*CITY_MASTER_BUILD_COLUMNS)
 
 
 def write_city_master(spark: SparkSession, base_dir: str, out_dir: str) -> None:

@@ -10,7 +10,7 @@ from metrolens import config
 from metrolens.functions import norm_key, round_dp, strip_ws
 from metrolens.operators import requests as rq
 from metrolens.operators import scoring as sc
-from metrolens.plans.sqltext import norm, scores_from
+from metrolens.plans.sqltext import norm, py_round, scores_from
 from metrolens.sources.tables import Tables, small_table
 
 SCORE_COLS = config.SCORE_COLUMNS
@@ -63,6 +63,120 @@ SELECT city_id, city_name, state, region, cost_of_living_index, avg_monthly_rent
 FROM city_master
 """
 
+_PERSONAS = "(SELECT unnest(['budget_focused', 'early_career', 'family_focused']) AS persona)"
+_ALL = f"({scores_from(f'(SELECT c.*, p.persona FROM city_master c CROSS JOIN {_PERSONAS} p)', 'persona', 'false')})"
+_RANK = "row_number() OVER (PARTITION BY {} ORDER BY adjusted_life_score DESC NULLS LAST, city_name)"
+
+# DuckDB check of persona_rankings: ranks per persona without and with the
+# children bonus.
+PERSONA_RANKINGS_SQL = f"""
+SELECT persona, has_children, city_name, adjusted_life_score,
+       CAST({_RANK.format("persona, has_children")} AS INTEGER) AS rank
+FROM ({scores_from(f"(SELECT c.*, p.persona, k.has_children FROM city_master c CROSS JOIN {_PERSONAS} p "
+                   "CROSS JOIN (SELECT unnest([false, true]) AS has_children) k)",
+                   "persona, has_children", "has_children")})
+"""
+
+# DuckDB check of persona_export.
+PERSONA_EXPORT_SQL = f"""
+SELECT city_name, persona, CAST({_RANK.format("persona")} AS INTEGER) AS rank, adjusted_life_score, state,
+       region, cost_of_living_index, pollution_aqi_avg, hospital_beds_per_lakh
+FROM {_ALL}
+"""
+
+# DuckDB check of score_overview: means of the rounded scores over the
+# personas, ranked by mean composite then city id.
+SCORE_OVERVIEW_SQL = f"""
+WITH m AS (
+  SELECT city_id, city_name,
+    {py_round("avg(income_score)", 2)} AS mean_income,
+    {py_round("avg(affordability_score)", 2)} AS mean_affordability,
+    {py_round("avg(healthcare_score)", 2)} AS mean_healthcare,
+    {py_round("avg(environment_score)", 2)} AS mean_environment,
+    {py_round("avg(career_growth_score)", 2)} AS mean_career_growth,
+    {py_round("avg(family_fit_score)", 2)} AS mean_family_fit,
+    {py_round("avg(adjusted_life_score)", 2)} AS mean_composite
+  FROM {_ALL} GROUP BY city_id, city_name
+)
+SELECT city_name, mean_income, mean_affordability, mean_healthcare, mean_environment, mean_career_growth,
+       mean_family_fit, mean_composite,
+       CAST(row_number() OVER (ORDER BY mean_composite DESC NULLS LAST, city_id) AS INTEGER) AS rank
+FROM m
+"""
+
+_DIMS = [("income", "income_score", "Income vs. Cost of Living"),
+         ("affordability", "affordability_score", "Affordability"),
+         ("healthcare", "healthcare_score", "Healthcare Access"),
+         ("environment", "environment_score", "Environment & Pollution"),
+         ("career", "career_growth_score", "Career Growth"),
+         ("family", "family_fit_score", "Family Fit")]
+
+
+def _first_equal(values: list[str], names: list[str], target: str) -> str:
+    """CASE naming the first of ``values`` equal to ``target`` (nulls never match)."""
+    arms = " ".join(f"WHEN {v} = {target} THEN '{n}'" for v, n in zip(values, names))
+    return f"CASE {arms} END"
+
+
+def _pick(values: list[str], names: list[str], fn: str) -> str:
+    return _first_equal(values, names, f"{fn}({', '.join(values)})")
+
+
+# DuckDB check of extreme_dimensions (DuckDB's greatest and least skip nulls).
+EXTREME_DIMENSIONS_SQL = f"""
+SELECT city_name, persona,
+  {_pick([c for _, c, _ in _DIMS], [n for n, _, _ in _DIMS], "greatest")} AS strongest,
+  {_pick([c for _, c, _ in _DIMS], [n for n, _, _ in _DIMS], "least")} AS weakest,
+  {_RANK.format("persona")} = 1 AS is_leader
+FROM {_ALL}
+"""
+
+_WEIGHTS = ("CASE persona WHEN 'early_career' THEN [0.30, 0.20, 0.10, 0.10, 0.25, 0.05] "
+            "WHEN 'family_focused' THEN [0.10, 0.20, 0.25, 0.15, 0.00, 0.30] "
+            "WHEN 'budget_focused' THEN [0.25, 0.35, 0.10, 0.20, 0.05, 0.05] END")
+_CONTRIB = [f"(CASE WHEN list_sum(list_transform(w, lambda x: abs(x))) = 0 THEN {c} "
+            f"WHEN w[{i + 1}] <> 0 THEN {c} * w[{i + 1}] END)" for i, (_, c, _) in enumerate(_DIMS)]
+
+
+def _score_of(values: list[str], target: str) -> str:
+    arms = " ".join(f"WHEN {v} = {target} THEN {c}" for v, (_, c, _) in zip(values, _DIMS))
+    return f"CASE {arms} END"
+
+
+# DuckDB check of score_drivers: weighted top and bottom dimension per
+# request and city, ties to the earliest dimension.
+SCORE_DRIVERS_SQL = f"""
+WITH s AS (SELECT *, {_WEIGHTS} AS w FROM ({COMPARE_REQUESTS_BATCH_SQL}) b
+           JOIN (SELECT request_id, persona FROM compare_requests) USING (request_id))
+SELECT request_id, city_name,
+  {_pick(_CONTRIB, [l for _, _, l in _DIMS], "greatest")} AS top_driver,
+  {_score_of(_CONTRIB, f"greatest({', '.join(_CONTRIB)})")} AS top_driver_score,
+  {_pick(_CONTRIB, [l for _, _, l in _DIMS], "least")} AS bottom_driver,
+  {_score_of(_CONTRIB, f"least({', '.join(_CONTRIB)})")} AS bottom_driver_score
+FROM s
+"""
+
+# DuckDB check of best_city.
+BEST_CITY_SQL = f"""
+SELECT request_id, city_name AS winner, adjusted_life_score
+FROM ({COMPARE_REQUESTS_BATCH_SQL}) WHERE rank = 1 AND adjusted_life_score IS NOT NULL
+"""
+
+# DuckDB check of city_profile: cities named as salary-request sources with
+# the three persona composites scaled over all cities.
+CITY_PROFILE_SQL = f"""
+WITH k AS (SELECT DISTINCT {norm("source_city")} AS k FROM salary_requests),
+p AS (
+  SELECT city_id, max(adjusted_life_score) FILTER (WHERE persona = 'early_career') AS early_career_score,
+         max(adjusted_life_score) FILTER (WHERE persona = 'family_focused') AS family_focused_score,
+         max(adjusted_life_score) FILTER (WHERE persona = 'budget_focused') AS budget_focused_score
+  FROM {_ALL} GROUP BY city_id
+)
+SELECT c.city_id, c.city_name, c.cost_of_living_index, p.early_career_score, p.family_focused_score,
+       p.budget_focused_score
+FROM city_master c JOIN p USING (city_id) WHERE lower(c.city_name) IN (SELECT k FROM k)
+"""
+
 
 # ---------------------------------------------------------------- all cities
 
@@ -82,10 +196,11 @@ def persona_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def persona_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """BI export: rank per persona plus the city's headline attributes."""
+    """BI export: rank and composite per persona plus the city's headline
+    attributes."""
     t = Tables(spark, base_dir)
     scored = sc.rank_in_set(sc.score_all_cities(t.city_master, children=False), ["persona"])
-    return scored.select("city_name", "persona", "rank", *SCORE_COLS, "state", "region",
+    return scored.select("city_name", "persona", "rank", "adjusted_life_score", "state", "region",
                          "cost_of_living_index", "pollution_aqi_avg", "hospital_beds_per_lakh")
 
 
@@ -141,10 +256,14 @@ def city_profiles(cities: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def city_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profiles of the cities named as salary-request sources."""
+    """Profiles of the cities named as salary-request sources: identity, cost
+    index and the three persona composites (`city_profiles` keeps every
+    attribute)."""
     t = Tables(spark, base_dir)
     lookups = t.salary_requests.select(strip_ws("source_city").alias("name"))
-    return city_profiles(t.city_master, lookups)
+    return city_profiles(t.city_master, lookups).select(
+        "city_id", "city_name", "cost_of_living_index", "early_career_score", "family_focused_score",
+        "budget_focused_score")
 
 
 # ------------------------------------------------------- comparison requests
