@@ -24,8 +24,13 @@ def round_dp(c: Column | str, digits: int = 2) -> Column:
     that a product that lands exactly on ``.5`` is resolved by the true value.
     Spark's ``round`` (half up on the decimal text) and ``bround`` (half even
     on the decimal text) both differ from this at such values.
+
+    Given a column name, the expression is built as one SQL expression,
+    which keeps plan construction cheap when many columns are rounded.
     """
-    x = F.col(c) if isinstance(c, str) else c
+    if isinstance(c, str):
+        return F.expr(_round_sql(c, digits))
+    x = c
     scale = float(10 ** digits)
     p = x * F.lit(scale)
     big = F.lit(_SPLIT) * x
@@ -43,6 +48,20 @@ def round_dp(c: Column | str, digits: int = 2) -> Column:
     return F.when(x.isNull() | F.isnan(x) | (F.abs(x) >= F.lit(1e15)), x).otherwise(out)
 
 
+def _round_sql(name: str, digits: int) -> str:
+    """The expression of `round_dp` as SQL text over column ``name``."""
+    x = "`" + name.replace("`", "``") + "`"
+    s = f"{float(10 ** digits)!r}D"
+    p = f"({x} * {s})"
+    big = f"({_SPLIT!r}D * {x})"
+    hi = f"({big} - ({big} - {x}))"
+    err = f"(({hi} * {s} - {p}) + ({x} - {hi}) * {s})"
+    fl = f"CAST(floor({p}) AS DOUBLE)"
+    half = f"({p} - {fl} = 0.5D)"
+    k = f"CASE WHEN {half} AND {err} > 0D THEN {fl} + 1.0D WHEN {half} AND {err} < 0D THEN {fl} ELSE rint({p}) END"
+    return f"CASE WHEN {x} IS NULL OR isnan({x}) OR abs({x}) >= 1.0E15D THEN {x} ELSE ({k}) / {s} END"
+
+
 def trunc_long(c: Column) -> Column:
     """Truncate toward zero to a long (``int()`` in Python)."""
     return F.when(c.isNull() | F.isnan(c), F.lit(None)).otherwise(

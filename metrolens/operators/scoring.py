@@ -125,7 +125,7 @@ def _with_scores(df: DataFrame, bounds: dict[str, tuple[Column, Column]], person
     df = df.withColumns(dims)
     raw = {c: F.col(c) for c in dims}
     df = df.withColumn("adjusted_life_score", composite(raw, persona))
-    df = df.withColumns({c: round_dp(F.col(c), 2) for c in config.SCORE_COLUMNS})
+    df = df.withColumns({c: round_dp(c, 2) for c in config.SCORE_COLUMNS})
     drop = [f"_q_{k}" for k in q]
     if not keep_normalised:
         drop += [f"_n_{k}" for k in q]

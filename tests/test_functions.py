@@ -12,9 +12,12 @@ def test_round_dp_matches_python_round(spark):
     vals += [rnd.randint(0, 80000) / 8 for _ in range(1000)]
     vals += [round(rnd.uniform(0, 100), 3) for _ in range(2000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
-    rows = df.select("x", *[round_dp("x", d).alias(f"r{d}") for d in (0, 1, 2, 4)]).collect()
+    by_name = [round_dp("x", d).alias(f"r{d}") for d in (0, 1, 2, 4)]
+    by_column = [round_dp(F.col("x") * 1.0, d).alias(f"c{d}") for d in (0, 1, 2, 4)]
+    rows = df.select("x", *by_name, *by_column).collect()
     for r in rows:
         assert r.r0 == round(r.x) and r.r1 == round(r.x, 1) and r.r2 == round(r.x, 2) and r.r4 == round(r.x, 4), r
+        assert (r.c0, r.c1, r.c2, r.c4) == (r.r0, r.r1, r.r2, r.r4), r
 
 
 def test_round_dp_keeps_null(spark):
