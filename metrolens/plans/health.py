@@ -200,6 +200,20 @@ SELECT h.row_id, h.city_name, h.year, h.total_births, h.total_deaths, h.crude_de
 FROM {_FULL} h LEFT JOIN city_master c ON c.city_name = h.city_name
 """
 
+# DuckDB check of data_coverage.
+DATA_COVERAGE_SQL = f"""
+WITH f AS (
+  SELECT c.city_name,
+         c.city_name IN (SELECT city_name FROM {_FULL}) AS has_vitals,
+         lower(c.city_name) IN (SELECT {norm("city")} FROM facilities) AS has_facilities
+  FROM city_master c
+)
+SELECT city_name, has_vitals, has_facilities,
+       CASE WHEN has_vitals AND has_facilities THEN 'both' WHEN has_vitals THEN 'vitals_only'
+            WHEN has_facilities THEN 'facilities_only' ELSE 'none' END AS coverage
+FROM f
+"""
+
 
 
 def health_table(t: Tables) -> DataFrame:

@@ -34,6 +34,29 @@ FROM city_master s CROSS JOIN city_master t
 
 
 
+def _indian(expr: str) -> str:
+    """Whole-number text grouped the Indian way (1,00,000), value truncated."""
+    v = f"CAST(trunc({expr}) AS BIGINT)"
+    d = f"CAST(abs({v}) AS VARCHAR)"
+    rest = f"left({d}, greatest(length({d}) - 3, 0))"
+    pairs = f"ltrim(reverse(regexp_replace(reverse({rest}), '([0-9][0-9])', '\\1,', 'g')), ',')"
+    body = f"CASE WHEN length({d}) <= 3 THEN {d} ELSE {pairs} || ',' || right({d}, 3) END"
+    return f"CASE WHEN {v} < 0 THEN '-' ELSE '' END || {body}"
+
+
+# DuckDB check of salary_delta_report.
+SALARY_DELTA_REPORT_SQL = f"""
+WITH a AS ({SALARY_REQUESTS_BATCH_SQL}), d AS (
+  SELECT *, CASE WHEN current_salary = 0 THEN 0.0
+                 ELSE (equivalent_salary - current_salary) / current_salary * 100.0 END AS delta_pct FROM a
+)
+SELECT request_id, delta_pct,
+       CASE WHEN delta_pct > 0.5 THEN 'more_needed' WHEN delta_pct < -0.5 THEN 'saving' ELSE 'same' END AS verdict,
+       {_indian("current_salary")} AS current_text, {_indian("equivalent_salary")} AS equivalent_text
+FROM d
+"""
+
+
 def checked_salary_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return sa.check_salary_requests(t.salary_requests, t.city_master)

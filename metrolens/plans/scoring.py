@@ -177,6 +177,35 @@ SELECT c.city_id, c.city_name, c.cost_of_living_index, p.early_career_score, p.f
 FROM city_master c JOIN p USING (city_id) WHERE lower(c.city_name) IN (SELECT k FROM k)
 """
 
+# DuckDB check of score_grid.
+SCORE_GRID_SQL = f"""
+WITH s AS ({COMPARE_REQUESTS_BATCH_SQL}), l AS (
+  SELECT request_id, city_name,
+         unnest(['income', 'affordability', 'healthcare', 'environment', 'career_growth', 'family_fit',
+                 'composite']) AS score_name,
+         unnest([income_score, affordability_score, healthcare_score, environment_score, career_growth_score,
+                 family_fit_score, adjusted_life_score]) AS score
+  FROM s
+)
+SELECT request_id, city_name, score_name, score,
+       abs(max(score) OVER (PARTITION BY request_id, score_name) - score) < 0.01 AS is_best,
+       CASE WHEN score IS NULL THEN NULL WHEN score >= 70 THEN 'green' WHEN score >= 45 THEN 'amber'
+            ELSE 'red' END AS band,
+       percent_rank() OVER (PARTITION BY request_id, score_name ORDER BY score ASC NULLS FIRST) AS pct_rank
+FROM l
+"""
+
+# DuckDB check of resolve_city_names.
+RESOLVE_CITY_NAMES_SQL = f"""
+WITH r AS (
+  SELECT request_id, unnest(cities) AS typed_name, generate_subscripts(cities, 1) AS position
+  FROM compare_requests
+)
+SELECT r.request_id, CAST(r.position AS INTEGER) AS position, r.typed_name, c.city_name,
+       bool_and(c.city_name IS NOT NULL) OVER (PARTITION BY r.request_id) AS request_ok
+FROM r LEFT JOIN city_master c ON {norm("r.typed_name")} = lower(c.city_name)
+"""
+
 
 # ---------------------------------------------------------------- all cities
 

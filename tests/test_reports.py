@@ -50,3 +50,47 @@ def test_header_warning_and_field_counts(spark):
     counts = {r.file_path: (r.header_fields, r.kept, r.dropped) for r in rp.field_counts(df).collect()}
     assert counts["a/part1/x/2020/a.csv"] == (16, 2, 1)
     assert counts["b/part1/y/2021/b.csv"] == (2, 1, 0)
+
+
+def _number(cell):
+    text = "".join(ch for ch in cell if ch != "," and not ch.isspace())
+    try:
+        v = float(text)
+    except ValueError:
+        return 0
+    if "_" in text or v != v or v in (float("inf"), float("-inf")):
+        return 0
+    return int(v)
+
+
+def _parse_in_python(frame):
+    """Line-by-line parse with the csv module, as a brute-force twin."""
+    import csv
+
+    out = []
+    for path, rows in frame.sort_values(["file_path", "line_no"]).groupby("file_path"):
+        dept = None
+        for line_no, text in zip(rows.line_no, rows.text):
+            if not 5 <= line_no <= 52:
+                continue
+            cells = (next(csv.reader([text])) + [""] * 16)[:16]
+            if cells[1].strip():
+                dept = cells[1].strip()
+            subject = cells[2].strip()
+            if not subject:
+                continue
+            out.append((path, int(line_no), dept, subject, *[_number(c) for c in cells[3:16]]))
+    return sorted(out)
+
+
+def test_parse_matches_python_on_whole_table(spark, sf001):
+    import os
+
+    import pandas as pd
+
+    frame = pd.read_parquet(os.path.join(sf001, "report_lines.parquet"))
+    want = _parse_in_python(frame)
+    got = sorted(tuple(r) for r in rp.parse_reports(spark.read.parquet(os.path.join(sf001, "report_lines.parquet")))
+                 .collect())
+    assert len(got) == len(want)
+    assert got == want
