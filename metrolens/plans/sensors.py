@@ -38,6 +38,14 @@ WHERE k.measure_date > DATE '2024-12-31' - INTERVAL 90 DAY AND k.measure_date <=
 GROUP BY ALL
 """
 
+# DuckDB check of calendar_keys.
+CALENDAR_KEYS_SQL = """
+SELECT DISTINCT datetime_local, CAST(left(datetime_local, 10) AS DATE) AS local_date,
+       left(datetime_local, 7) AS year_month, CAST(substr(datetime_local, 6, 2) AS INTEGER) AS month,
+       timezone('UTC', CAST(datetime_local AS TIMESTAMPTZ)) AS utc_time
+FROM air_readings
+"""
+
 # DuckDB check of standardise_labels.
 STANDARDISE_LABELS_SQL = """
 SELECT parameter,
