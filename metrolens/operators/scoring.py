@@ -18,25 +18,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens import config
-from metrolens.functions import nan_to_null, round_dp, safe_div
+from metrolens.functions import nan_to_null, round_dp
 
-def _quantity_exprs(persona: Column) -> dict[str, Column]:
-    salary = F.when(persona == F.lit("early_career"), F.col("avg_salary_fresher")).otherwise(
-        F.col("avg_salary_3yr_exp"))
+def _name(col: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + col.replace("`", "``") + "`"
+
+
+def _num(x: float) -> str:
+    """A double literal in SQL text."""
+    return f"{float(x)!r}D"
+
+
+def _div_sql(num: str, den: str) -> str:
+    """SQL twin of `safe_div`: null on a zero or null denominator."""
+    return (f"CASE WHEN ({den}) IS NULL OR ({den}) = 0 THEN CAST(NULL AS DOUBLE) "
+            f"ELSE CAST(({num}) AS DOUBLE) / CAST(({den}) AS DOUBLE) END")
+
+
+def _quantity_sql(persona: str) -> dict[str, str]:
+    """The 13 scored quantities as SQL text.  Expressions are written as SQL
+    text so that each becomes one parsed expression rather than a long chain
+    of column calls; the plan is the same."""
+    salary = f"CASE WHEN {_name(persona)} = 'early_career' THEN avg_salary_fresher ELSE avg_salary_3yr_exp END"
     return {
-        "income_ratio": safe_div(salary, F.col("cost_of_living_index")),
-        "rent_burden": safe_div(F.col("avg_monthly_rent_2bhk"), F.col("avg_salary_3yr_exp")),
-        "cost_of_living_index": F.col("cost_of_living_index"),
-        "hospital_beds_per_lakh": F.col("hospital_beds_per_lakh"),
-        "health_centres_per_lakh": F.col("health_centres_per_lakh"),
-        "crude_death_rate": F.col("crude_death_rate"),
-        "pollution_aqi_avg": F.col("pollution_aqi_avg"),
-        "green_space_index": F.col("green_space_index"),
-        "tech_job_count_index": F.col("tech_job_count_index"),
-        "startup_ecosystem_score": F.col("startup_ecosystem_score"),
-        "growth_ratio": safe_div(F.col("avg_salary_3yr_exp"), F.col("avg_salary_fresher")),
-        "school_quality_index": F.col("school_quality_index"),
-        "crime_index": F.col("crime_index"),
+        "income_ratio": _div_sql(salary, "cost_of_living_index"),
+        "rent_burden": _div_sql("avg_monthly_rent_2bhk", "avg_salary_3yr_exp"),
+        "cost_of_living_index": "cost_of_living_index",
+        "hospital_beds_per_lakh": "hospital_beds_per_lakh",
+        "health_centres_per_lakh": "health_centres_per_lakh",
+        "crude_death_rate": "crude_death_rate",
+        "pollution_aqi_avg": "pollution_aqi_avg",
+        "green_space_index": "green_space_index",
+        "tech_job_count_index": "tech_job_count_index",
+        "startup_ecosystem_score": "startup_ecosystem_score",
+        "growth_ratio": _div_sql("avg_salary_3yr_exp", "avg_salary_fresher"),
+        "school_quality_index": "school_quality_index",
+        "crime_index": "crime_index",
     }
 
 
@@ -61,6 +79,12 @@ def scaled(x: Column, lo: Column, hi: Column) -> Column:
         ((x - lo) / (hi - lo)) * F.lit(100.0))
 
 
+def _scaled_sql(x: str, lo: str, hi: str) -> str:
+    """SQL twin of `scaled`."""
+    return (f"CASE WHEN {hi} IS NULL OR {lo} IS NULL OR {hi} = {lo} THEN {_num(50)} "
+            f"ELSE (({x} - {lo}) / ({hi} - {lo})) * {_num(100)} END")
+
+
 def minmax_normalise(df: DataFrame, set_cols: list[str], columns: list[str]) -> DataFrame:
     """Replace each listed column by its 0-100 scaling within the set.
 
@@ -72,19 +96,21 @@ def minmax_normalise(df: DataFrame, set_cols: list[str], columns: list[str]) ->
         c: scaled(F.col(c).cast("double"), F.min(c).over(w), F.max(c).over(w)) for c in present})
 
 
-def _dimension_scores(n: dict[str, Column], has_children: Column) -> dict[str, Column]:
-    inv = {k: F.lit(100.0) - v for k, v in n.items()}
+def _dimension_sql(n: dict[str, str], has_children: str) -> dict[str, str]:
+    """The six dimension scores as SQL text over the scaled quantities."""
+    inv = {k: f"({_num(100)} - {v})" for k, v in n.items()}
     income = n["income_ratio"]
-    affordability = inv["rent_burden"] * 0.5 + inv["cost_of_living_index"] * 0.5
-    healthcare = (n["hospital_beds_per_lakh"] * 0.40 + n["health_centres_per_lakh"] * 0.30
-                  + inv["crude_death_rate"] * 0.30)
-    environment = inv["pollution_aqi_avg"] * 0.60 + n["green_space_index"] * 0.40
-    career = (n["tech_job_count_index"] * 0.50 + n["startup_ecosystem_score"] * 0.30
-              + n["growth_ratio"] * 0.20)
-    family_raw = n["school_quality_index"] * 0.30 + inv["crime_index"] * 0.30 + healthcare * 0.25
-    family_raw = family_raw + F.when(has_children, F.lit(config.CHILDREN_BONUS)).otherwise(F.lit(0.0))
-    family = F.when(family_raw.isNull(), F.lit(None).cast("double")).otherwise(
-        F.least(F.greatest(family_raw, F.lit(0.0)), F.lit(100.0)))
+    affordability = f"({inv['rent_burden']} * {_num(0.5)} + {inv['cost_of_living_index']} * {_num(0.5)})"
+    healthcare = (f"({n['hospital_beds_per_lakh']} * {_num(0.40)} + {n['health_centres_per_lakh']} * {_num(0.30)}"
+                  f" + {inv['crude_death_rate']} * {_num(0.30)})")
+    environment = f"({inv['pollution_aqi_avg']} * {_num(0.60)} + {n['green_space_index']} * {_num(0.40)})"
+    career = (f"({n['tech_job_count_index']} * {_num(0.50)} + {n['startup_ecosystem_score']} * {_num(0.30)}"
+              f" + {n['growth_ratio']} * {_num(0.20)})")
+    bonus = f"CASE WHEN {has_children} THEN {_num(config.CHILDREN_BONUS)} ELSE {_num(0)} END"
+    family_raw = (f"({n['school_quality_index']} * {_num(0.30)} + {inv['crime_index']} * {_num(0.30)}"
+                  f" + {healthcare} * {_num(0.25)} + {bonus})")
+    family = (f"CASE WHEN {family_raw} IS NULL THEN CAST(NULL AS DOUBLE) "
+              f"ELSE least(greatest({family_raw}, {_num(0)}), {_num(100)}) END")
     return {
         "income_score": income,
         "affordability_score": affordability,
@@ -95,36 +121,34 @@ def _dimension_scores(n: dict[str, Column], has_children: Column) -> dict[str, C
     }
 
 
-def persona_weight(persona: Column, dim_index: int) -> Column:
+def _weight_sql(persona: str, dim_index: int) -> str:
+    arms = " ".join(f"WHEN {_name(persona)} = '{p}' THEN {_num(ws[dim_index])}"
+                    for p, ws in config.PERSONA_WEIGHTS.items())
+    return f"CASE {arms} END"
+
+
+def persona_weight(persona: str, dim_index: int) -> Column:
     """The persona's weight of one dimension, as a CASE expression (null for
     an unknown persona)."""
-    expr = None
-    for p, ws in config.PERSONA_WEIGHTS.items():
-        expr = (F.when(persona == F.lit(p), F.lit(ws[dim_index])) if expr is None
-                else expr.when(persona == F.lit(p), F.lit(ws[dim_index])))
-    return expr
-
-
-def composite(scores: dict[str, Column], persona: Column) -> Column:
-    total = None
-    for i, (_, col, _) in enumerate(config.DIMENSIONS):
-        term = scores[col] * persona_weight(persona, i)
-        total = term if total is None else total + term
-    return total
-
-
-def _with_scores(df: DataFrame, bounds: dict[str, tuple[Column, Column]], persona: Column,
-                 has_children: Column, keep_normalised: bool) -> DataFrame:
-    """Add the seven scores given the set bounds of each quantity."""
-    q = _quantity_exprs(persona)
-    df = df.withColumns({f"_q_{k}": v for k, v in q.items()})
-    n = {k: scaled(F.col(f"_q_{k}"), *bounds[k]) for k in q}
-    df = df.withColumns({f"_n_{k}": v for k, v in n.items()})
-    ncol = {k: F.col(f"_n_{k}") for k in q}
-    dims = _dimension_scores(ncol, has_children)
-    df = df.withColumns(dims)
-    raw = {c: F.col(c) for c in dims}
-    df = df.withColumn("adjusted_life_score", composite(raw, persona))
+    return F.expr(_weight_sql(persona, dim_index))
+
+
+def _composite_sql(persona: str) -> str:
+    """Weighted sum of the unrounded dimension columns."""
+    return " + ".join(f"{_name(col)} * ({_weight_sql(persona, i)})"
+                      for i, (_, col, _) in enumerate(config.DIMENSIONS))
+
+
+def _with_scores(df: DataFrame, persona: str, has_children: str, keep_normalised: bool) -> DataFrame:
+    """Add the seven scores given the set bounds of each quantity, held in
+    columns ``_lo_<quantity>`` and ``_hi_<quantity>``."""
+    q = _quantity_sql(persona)
+    df = df.withColumns({f"_q_{k}": F.expr(v) for k, v in q.items()})
+    df = df.withColumns({f"_n_{k}": F.expr(_scaled_sql(_name(f"_q_{k}"), _name(f"_lo_{k}"), _name(f"_hi_{k}")))
+                         for k in q})
+    dims = _dimension_sql({k: _name(f"_n_{k}") for k in q}, has_children)
+    df = df.withColumns({c: F.expr(v) for c, v in dims.items()})
+    df = df.withColumn("adjusted_life_score", F.expr(_composite_sql(persona)))
     df = df.withColumns({c: round_dp(c, 2) for c in config.SCORE_COLUMNS})
     drop = [f"_q_{k}" for k in q]
     if not keep_normalised:
@@ -141,15 +165,13 @@ def score_sets(members: DataFrame, set_cols: list[str], persona: str = "persona"
     false).  Adds the six dimension scores and ``adjusted_life_score``, all
     rounded to 2 dp; the composite weighs the unrounded dimensions.
     """
-    p = F.col(persona)
-    kids = F.coalesce(F.col(has_children), F.lit(False)) if has_children else F.lit(False)
+    kids = f"coalesce({_name(has_children)}, false)" if has_children else "false"
     w = Window.partitionBy(*set_cols)
-    q = _quantity_exprs(p)
-    staged = members.withColumns({f"_q_{k}": v for k, v in q.items()})
+    q = _quantity_sql(persona)
+    staged = members.withColumns({f"_q_{k}": F.expr(v) for k, v in q.items()})
     staged = staged.withColumns({f"_lo_{k}": F.min(f"_q_{k}").over(w) for k in q}
                                 | {f"_hi_{k}": F.max(f"_q_{k}").over(w) for k in q})
-    bounds = {k: (F.col(f"_lo_{k}"), F.col(f"_hi_{k}")) for k in q}
-    out = _with_scores(staged.drop(*[f"_q_{k}" for k in q]), bounds, p, kids, keep_normalised)
+    out = _with_scores(staged.drop(*[f"_q_{k}" for k in q]), persona, kids, keep_normalised)
     return out.drop(*[f"_lo_{k}" for k in q], *[f"_hi_{k}" for k in q])
 
 
@@ -175,13 +197,12 @@ def score_all_cities(cities: DataFrame, children: bool | None = False,
         members = members.join(F.broadcast(kids), how="cross")
     else:
         members = members.withColumn("has_children", F.lit(children))
-    q = _quantity_exprs(F.col("persona"))
-    members = members.withColumns({f"_q_{k}": v for k, v in q.items()})
+    q = _quantity_sql("persona")
+    members = members.withColumns({f"_q_{k}": F.expr(v) for k, v in q.items()})
     aggs = [F.min(f"_q_{k}").alias(f"_lo_{k}") for k in q] + [F.max(f"_q_{k}").alias(f"_hi_{k}") for k in q]
     bounds_df = members.groupBy("persona").agg(*aggs)
     joined = members.drop(*[f"_q_{k}" for k in q]).join(F.broadcast(bounds_df), "persona")
-    bounds = {k: (F.col(f"_lo_{k}"), F.col(f"_hi_{k}")) for k in q}
-    out = _with_scores(joined, bounds, F.col("persona"), F.col("has_children"), keep_normalised)
+    out = _with_scores(joined, "persona", "has_children", keep_normalised)
     return out.drop(*[f"_lo_{k}" for k in q], *[f"_hi_{k}" for k in q])
 
 
@@ -195,7 +216,7 @@ def rank_in_set(scored: DataFrame, set_cols: list[str], score: str = "adjusted_l
     return scored.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def _dimension_array(persona: Column, weighted: bool) -> Column:
+def _dimension_array(persona: str, weighted: bool) -> Column:
     """Array of (ordinal, label, score, contribution) for the scored dimensions."""
     items = []
     for i, (_, col, label) in enumerate(config.DIMENSIONS):
@@ -215,10 +236,9 @@ def drivers(scored: DataFrame, persona: str = "persona") -> DataFrame:
     every weight is zero).  Ties go to the earliest dimension; null scores
     are skipped.  The driver score is the unweighted rounded score.
     """
-    p = F.col(persona)
-    arr = _dimension_array(p, weighted=True)
+    arr = _dimension_array(persona, weighted=True)
     nonzero = F.filter(arr, lambda s: (s["weight"] != 0) & s["score"].isNotNull())
-    raw = F.filter(_dimension_array(p, weighted=False), lambda s: s["score"].isNotNull())
+    raw = F.filter(_dimension_array(persona, weighted=False), lambda s: s["score"].isNotNull())
     any_weight = F.exists(arr, lambda s: s["weight"] != 0)
     cand = F.when(any_weight, nonzero).otherwise(raw)
     top = F.array_min(F.transform(cand, lambda s: F.struct(
