@@ -44,12 +44,30 @@ def utc_instant(ts_text: Column) -> Column:
     return F.to_timestamp(ts_text, LOCAL_TS_FORMAT)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
 def local_day_end(ts_text: Column) -> Column:
     """Local midnight after the reading, as an instant, using the reading's
-    own offset."""
-    offset = F.regexp_extract(ts_text, r"([+-]\d\d:\d\d|Z)$", 1)
-    next_day = F.date_format(F.date_add(local_date(ts_text), 1), "yyyy-MM-dd")
-    return F.to_timestamp(F.concat(next_day, F.lit("T00:00:00"), offset), LOCAL_TS_FORMAT)
+    own offset.
+
+    Whole-microsecond arithmetic on the parsed instant: shift to local wall
+    time, round down to the day, add a day and shift back.  One timestamp
+    parse per row and no date formatting.
+    """
+    local = F.unix_micros(utc_instant(ts_text)) + _offset_seconds(ts_text) * F.lit(1_000_000)
+    day_end = local - F.pmod(local, F.lit(_MICROS_PER_DAY)) + F.lit(_MICROS_PER_DAY)
+    return F.timestamp_micros(day_end - _offset_seconds(ts_text) * F.lit(1_000_000))
+
+
+def _offset_seconds(ts_text: Column) -> Column:
+    """Offset of an offset timestamp text in seconds east of UTC (0 for 'Z')."""
+    tail = F.substring(ts_text, -6, 6)
+    has_offset = tail.rlike(r"^[+-]\d\d:\d\d$")
+    sign = F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)).cast("long")
+    hours = F.substring(tail, 2, 2).try_cast("long")
+    minutes = F.substring(tail, 5, 2).try_cast("long")
+    return F.when(has_offset, sign * (hours * F.lit(3600) + minutes * F.lit(60))).otherwise(F.lit(0).cast("long"))
 
 
 def calendar_keys(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -89,3 +90,22 @@ def test_stream_equals_batch_and_survives_restart(spark):
     run_daily_stream(*args)
     daily = spark.read.parquet(f"{work}/out/daily")
     assert daily.count() == daily.select(*key).distinct().count()
+
+
+def _day_end_micros(text):
+    t = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    end = dt.datetime.combine(t.date() + dt.timedelta(days=1), dt.time(0), tzinfo=t.tzinfo)
+    return int(end.timestamp()) * 1_000_000
+
+
+def test_local_day_end_matches_calendar_arithmetic(spark, sf001):
+    odd = ["2024-03-10T00:00:00+05:30", "2024-03-10T23:59:59+05:30", "2024-12-31T23:30:00+05:45",
+           "2024-01-01T00:00:00Z", "2023-12-31T22:00:00-03:00", "1969-12-31T23:00:00+01:00",
+           "2024-02-29T05:00:00+06:00"]
+    given = spark.read.parquet(os.path.join(sf001, "air_readings.parquet")).select("datetime_local").distinct()
+    texts = given.unionByName(spark.createDataFrame([(t,) for t in odd], "datetime_local string"))
+    rows = texts.select("datetime_local",
+                        F.unix_micros(se.local_day_end(F.col("datetime_local"))).alias("m")).collect()
+    assert len(rows) > len(odd)
+    for r in rows:
+        assert r.m == _day_end_micros(r.datetime_local), r
