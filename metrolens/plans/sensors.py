@@ -38,6 +38,45 @@ WHERE k.measure_date > DATE '2024-12-31' - INTERVAL 90 DAY AND k.measure_date <=
 GROUP BY ALL
 """
 
+# DuckDB check of sensor_daily_all (and the final rows of stream_sensor_daily):
+# all dates, a reading counted only when fetched by its local day's end plus
+# three days.
+SENSOR_DAILY_ALL_SQL = """
+WITH r AS (
+  SELECT DISTINCT location_id, sensor_id, parameter, value, unit, datetime_local, fetched_at
+  FROM air_readings
+  WHERE value IS NOT NULL AND NOT isnan(value)
+    AND lower(trim(parameter)) IN ('pm25', 'pm2.5', 'pm10', 'no2')
+), k AS (
+  SELECT location_id, CAST(left(datetime_local, 10) AS DATE) AS measure_date, value,
+         CASE lower(trim(parameter)) WHEN 'pm2.5' THEN 'pm25' ELSE lower(trim(parameter)) END AS p
+  FROM r
+  WHERE timezone('UTC', fetched_at) <= timezone('UTC', CAST(
+          strftime(CAST(left(datetime_local, 10) AS DATE) + 1, '%Y-%m-%d') || 'T00:00:00'
+          || CASE WHEN regexp_matches(datetime_local, '[+-][0-9]{2}:[0-9]{2}$') THEN right(datetime_local, 6)
+                  ELSE '+00:00' END AS TIMESTAMPTZ)) + INTERVAL 3 DAY
+), a AS (
+  SELECT s.location_id, c.city_name FROM stations s JOIN city_master c
+    ON s.latitude BETWEEN c.min_lat AND c.max_lat AND s.longitude BETWEEN c.min_lon AND c.max_lon
+)
+SELECT a.city_name, k.measure_date,
+       avg(value) FILTER (WHERE p = 'pm25') AS pm25, avg(value) FILTER (WHERE p = 'pm10') AS pm10,
+       avg(value) FILTER (WHERE p = 'no2') AS no2
+FROM k JOIN a USING (location_id)
+GROUP BY ALL
+"""
+
+# DuckDB check of air_quality_monthly.
+AIR_QUALITY_MONTHLY_SQL = f"""
+WITH d AS ({SENSOR_DAILY_ALL_SQL}), m AS (
+  SELECT city_name, strftime(measure_date, '%Y-%m') AS year_month, avg(pm25) AS pm25, avg(pm10) AS pm10,
+         avg(no2) AS no2, count(*) AS days
+  FROM d GROUP BY ALL
+)
+SELECT m.city_name, m.year_month, m.pm25, m.pm10, m.no2, m.days, c.avg_aqi
+FROM m LEFT JOIN city_months c ON c.city_name = m.city_name AND c.year_month = m.year_month
+"""
+
 # DuckDB check of calendar_keys.
 CALENDAR_KEYS_SQL = """
 SELECT DISTINCT datetime_local, CAST(left(datetime_local, 10) AS DATE) AS local_date,
