@@ -11,7 +11,7 @@ from metrolens.operators import facilities as fa
 from metrolens.operators import health as he
 from metrolens.operators import reports as rp
 from metrolens.sources.tables import Tables, small_table
-from metrolens.plans.sqltext import norm
+from metrolens.plans.sqltext import norm, py_round
 
 _CANON = "(SELECT lower(city_name) AS k, city_name FROM city_master)"
 _BEDS = ("CASE WHEN regexp_full_match(trim(beds, E' \\t\\n\\r'), '[0-9]+(\\.[0-9]+)?') "
@@ -214,6 +214,67 @@ SELECT city_name, has_vitals, has_facilities,
 FROM f
 """
 
+# DuckDB check of per_lakh_density: measured densities at the 2024
+# population, else stored, else defaults.
+PER_LAKH_DENSITY_SQL = f"""
+WITH an AS (
+  SELECT c.city_name, list(struct_pack(y := a.year, p := a.population) ORDER BY a.year) AS an
+  FROM population_anchors a JOIN {_CANON} c ON {norm("a.city_name")} = c.k GROUP BY c.city_name
+), pop AS (
+  SELECT city_name, CAST(CASE
+    WHEN len(an) = 1 THEN an[1].p
+    WHEN 2024 <= an[1].y THEN greatest(trunc(an[1].p + ((an[2].p - an[1].p)::DOUBLE / (an[2].y - an[1].y)) * (2024 - an[1].y)), 1)
+    WHEN 2024 >= an[len(an)].y THEN greatest(trunc(an[len(an)].p + ((an[len(an)].p - an[len(an)-1].p)::DOUBLE
+                                             / (an[len(an)].y - an[len(an)-1].y)) * (2024 - an[len(an)].y)), 1)
+    ELSE (SELECT trunc(lo.p + ((2024 - lo.y)::DOUBLE / (hi.y - lo.y)) * (hi.p - lo.p))
+          FROM (SELECT list_filter(an, lambda e: e.y <= 2024)[-1] AS lo, list_filter(an, lambda e: e.y > 2024)[1] AS hi))
+    END AS BIGINT) AS pop
+  FROM an
+), j AS (
+  SELECT c.city_name, c.hospital_beds_per_lakh AS sb, c.health_centres_per_lakh AS sc, p.pop,
+         r.total_facilities AS tf, r.total_beds AS tb, r.has_bed_data AS hb
+  FROM city_master c LEFT JOIN pop p ON p.city_name = c.city_name
+  LEFT JOIN ({FACILITY_ROLLUP_SQL}) r ON r.city_name = c.city_name
+), f AS (
+  SELECT *, tf IS NOT NULL AND pop IS NOT NULL AS m,
+         tf IS NOT NULL AND pop IS NOT NULL AND NOT (tb = 0 AND NOT hb) AS bm,
+         sb IS NOT NULL AND NOT isnan(sb) AS stb, sc IS NOT NULL AND NOT isnan(sc) AS stc
+  FROM j
+)
+SELECT city_name,
+  CASE WHEN bm THEN {py_round("tb / nullif(pop, 0) * 100000.0", 2)} WHEN stb THEN sb ELSE 40.0 END
+    AS hospital_beds_per_lakh,
+  CASE WHEN m THEN {py_round("tf / nullif(pop, 0) * 100000.0", 2)} WHEN stc THEN sc ELSE 2.5 END
+    AS health_centres_per_lakh,
+  CASE WHEN bm THEN 'measured' WHEN stb THEN 'stored' ELSE 'default' END AS beds_source,
+  CASE WHEN m THEN 'measured' WHEN stc THEN 'stored' ELSE 'default' END AS centres_source
+FROM f
+"""
+
+# DuckDB check of estimate_missing_vitals: seven estimate years per city
+# without vital rows, halves rounded to even.
+ESTIMATE_MISSING_VITALS_SQL = f"""
+WITH c AS (
+  SELECT city_name, CASE WHEN isnan(crude_death_rate) THEN NULL ELSE crude_death_rate END AS base
+  FROM city_master WHERE lower(city_name) NOT IN (SELECT {norm("city")} FROM vital_rows)
+), b AS (
+  SELECT city_name, base, i::DOUBLE AS d, i,
+         CAST({py_round("75200.0::DOUBLE * (1.0::DOUBLE + 0.021::DOUBLE * i::DOUBLE)", 0)} AS BIGINT) AS tb,
+         CAST({py_round("45200.0::DOUBLE * (1.0::DOUBLE + 0.018::DOUBLE * i::DOUBLE)", 0)} AS BIGINT) AS td
+  FROM c CROSS JOIN (SELECT unnest(range(7)) AS i)
+)
+SELECT city_name, CAST(2018 + i AS INTEGER) AS year, tb AS total_births,
+       CAST({py_round("tb * 0.515::DOUBLE", 0)} AS BIGINT) AS births_male,
+       CAST({py_round("tb * 0.485::DOUBLE", 0)} AS BIGINT) AS births_female,
+       td AS total_deaths,
+       CAST({py_round("td * 0.535::DOUBLE", 0)} AS BIGINT) AS deaths_male,
+       CAST({py_round("td * 0.465::DOUBLE", 0)} AS BIGINT) AS deaths_female,
+       base + 0.05::DOUBLE * d AS crude_death_rate,
+       base + 8.4::DOUBLE + 0.08::DOUBLE * d AS crude_birth_rate,
+       'estimate' AS data_source
+FROM b
+"""
+
 
 
 def health_table(t: Tables) -> DataFrame:
