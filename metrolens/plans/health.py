@@ -275,6 +275,16 @@ SELECT city_name, CAST(2018 + i AS INTEGER) AS year, tb AS total_births,
 FROM b
 """
 
+# DuckDB check of city_master_build.
+CITY_MASTER_BUILD_SQL = f"""
+WITH d AS ({PER_LAKH_DENSITY_SQL}), l AS ({LATEST_COMPLETE_YEAR_SQL})
+SELECT c.city_id, c.city_name, d.hospital_beds_per_lakh, d.health_centres_per_lakh,
+       CASE WHEN l.crude_death_rate_per_1000 IS NOT NULL THEN {py_round("l.crude_death_rate_per_1000", 1)}
+            ELSE c.crude_death_rate END AS crude_death_rate,
+       c.cost_of_living_index
+FROM city_master c LEFT JOIN d ON d.city_name = c.city_name LEFT JOIN l ON l.city_name = c.city_name
+"""
+
 
 
 def health_table(t: Tables) -> DataFrame:
