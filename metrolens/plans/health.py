@@ -285,6 +285,16 @@ SELECT c.city_id, c.city_name, d.hospital_beds_per_lakh, d.health_centres_per_la
 FROM city_master c LEFT JOIN d ON d.city_name = c.city_name LEFT JOIN l ON l.city_name = c.city_name
 """
 
+# DuckDB check of provenance_report with no compared cities.
+PROVENANCE_REPORT_SQL = f"""
+WITH r AS (({FACILITY_ROLLUP_SQL}) UNION ALL ({ESTIMATE_MISSING_FACILITIES_SQL}))
+SELECT city_name, total_facilities, CASE WHEN has_bed_data THEN total_beds END AS total_beds,
+       CASE WHEN data_source = 'real' THEN 'real' ELSE 'estimated' END AS kind,
+       CASE WHEN data_confidence < 1 THEN data_confidence END AS confidence, data_source,
+       CAST(1 AS INTEGER) AS sort_key
+FROM r
+"""
+
 
 
 def health_table(t: Tables) -> DataFrame:
