@@ -296,6 +296,38 @@ FROM r
 """
 
 
+def _report_number_sql(cell: str) -> str:
+    """Commas and blanks removed, read as a number and truncated; anything
+    unreadable (blank, nan, '-', junk) gives 0."""
+    v = f"TRY_CAST(regexp_replace({cell}, '[,\\s]', '', 'g') AS DOUBLE)"
+    return f"(CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) THEN 0 ELSE CAST(trunc({v}) AS BIGINT) END)"
+
+
+_MONTH_COLS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+# DuckDB check of report_parse: quote-aware fields, department filled down,
+# blank subjects dropped, numbers cleaned.
+REPORT_PARSE_SQL = f"""
+WITH l AS (
+  SELECT file_path, line_no,
+    list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda c: CASE WHEN regexp_matches(c, '^\\s*".*"\\s*$')
+                     THEN replace(regexp_extract(c, '^\\s*"(.*)"\\s*$', 1), '""', '"') ELSE c END) AS c
+  FROM report_lines WHERE line_no BETWEEN 5 AND 52
+), d AS (
+  SELECT *, nullif(trim(c[2], E' \\t\\n\\r'), '') AS dept, trim(c[3], E' \\t\\n\\r') AS subject FROM l
+), f AS (
+  SELECT *, last_value(dept IGNORE NULLS) OVER (PARTITION BY file_path ORDER BY line_no
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS department
+  FROM d
+)
+SELECT file_path, CAST(line_no AS INTEGER) AS line_no, department, subject,
+  {", ".join(f"{_report_number_sql(f'c[{4 + i}]')} AS {m}" for i, m in enumerate(_MONTH_COLS))},
+  {_report_number_sql("c[16]")} AS annual_total
+FROM f WHERE subject <> ''
+"""
+
+
 
 def health_table(t: Tables) -> DataFrame:
     return he.health_summary(t.vital_rows, t.population_anchors, t.city_master)
