@@ -328,6 +328,63 @@ FROM f WHERE subject <> ''
 """
 
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+_DISEASE_ROWS = ", ".join(
+    [f"({_sql_text(d)}, {_sql_text(x)}, 'cases')" for d, cs, _ in config.DISEASE_SUBJECTS for x in cs]
+    + [f"({_sql_text(d)}, {_sql_text(x)}, 'deaths')" for d, _, ds in config.DISEASE_SUBJECTS for x in ds])
+
+# DuckDB check of disease_burden.
+DISEASE_BURDEN_SQL = f"""
+WITH p AS ({REPORT_PARSE_SQL}),
+m AS (SELECT * FROM (VALUES {_DISEASE_ROWS}) t(disease, subject, kind)),
+g AS (SELECT f.file_path, d.disease FROM (SELECT DISTINCT file_path FROM p) f
+      CROSS JOIN (SELECT DISTINCT disease FROM m) d)
+SELECT g.file_path, g.disease,
+       CAST(coalesce(sum(p.annual_total) FILTER (WHERE m.kind = 'cases'), 0) AS BIGINT) AS cases,
+       CAST(coalesce(sum(p.annual_total) FILTER (WHERE m.kind = 'deaths'), 0) AS BIGINT) AS deaths
+FROM g LEFT JOIN m ON m.disease = g.disease LEFT JOIN p ON p.file_path = g.file_path AND p.subject = m.subject
+GROUP BY g.file_path, g.disease
+"""
+
+_EXPECTED_ROWS = ", ".join(f"({_sql_text(x)}, CAST({n} AS BIGINT))" for x, n in config.CONTROL_TOTALS)
+
+# DuckDB check of control_totals with the default expectations.
+CONTROL_TOTALS_SQL = f"""
+WITH p AS ({REPORT_PARSE_SQL}),
+e AS (SELECT * FROM (VALUES {_EXPECTED_ROWS}) t(subject, expected_total)),
+a AS (SELECT file_path, subject, arg_min(annual_total, line_no) AS actual_total FROM p GROUP BY ALL)
+SELECT f.file_path, e.subject, e.expected_total, a.actual_total,
+       CASE WHEN a.actual_total IS NULL THEN 'missing' WHEN a.actual_total = e.expected_total THEN 'ok'
+            ELSE 'mismatch' END AS status
+FROM (SELECT DISTINCT file_path FROM report_lines) f CROSS JOIN e
+LEFT JOIN a ON a.file_path = f.file_path AND a.subject = e.subject
+"""
+
+_PATH_PARTS = "'part[^/]*/([^/]+)/([^/]+)/[^/]+$'"
+_PICKS = ",\n       ".join(
+    f"CAST(coalesce(max(t) FILTER (WHERE subject = {_sql_text(x)}), 0) AS BIGINT) AS {c}"
+    for x, c in config.REPORT_VITAL_SUBJECTS)
+
+# DuckDB check of report_vitals_summary.
+REPORT_VITALS_SUMMARY_SQL = f"""
+WITH p AS ({REPORT_PARSE_SQL}),
+a AS (SELECT file_path, subject, arg_min(annual_total, line_no) AS t FROM p GROUP BY ALL),
+w AS (
+  SELECT f.file_path,
+       {_PICKS}
+  FROM (SELECT DISTINCT file_path FROM p) f LEFT JOIN a USING (file_path) GROUP BY f.file_path
+)
+SELECT file_path, regexp_extract(file_path, {_PATH_PARTS}, 1) AS city,
+       TRY_CAST(regexp_extract(file_path, {_PATH_PARTS}, 2) AS INTEGER) AS year,
+       {", ".join(c for _, c in config.REPORT_VITAL_SUBJECTS)},
+       CASE WHEN total_births <> 0 THEN infant_deaths / total_births * 1000.0 END AS infant_per_1000_births
+FROM w
+"""
+
+
 
 def health_table(t: Tables) -> DataFrame:
     return he.health_summary(t.vital_rows, t.population_anchors, t.city_master)
