@@ -384,6 +384,30 @@ SELECT file_path, regexp_extract(file_path, {_PATH_PARTS}, 1) AS city,
 FROM w
 """
 
+_REPORT_BY_CITY = f"""(
+  SELECT c.city_name, r.* EXCLUDE (city) FROM ({REPORT_VITALS_SUMMARY_SQL}) r
+  JOIN {_CANON} c ON {norm("r.city")} = c.k
+)"""
+
+# DuckDB check of source_reconcile.
+SOURCE_RECONCILE_SQL = f"""
+SELECT r.file_path, h.row_id, h.city_name, h.year,
+       h.total_births AS annual_births, r.total_births AS report_births, h.total_births - r.total_births AS births_diff,
+       h.total_deaths AS annual_deaths, r.total_deaths AS report_deaths, h.total_deaths - r.total_deaths AS deaths_diff
+FROM {_REPORT_BY_CITY} r JOIN ({VITALS_HEALTH_SUMMARY_SQL}) h ON h.city_name = r.city_name AND h.year = r.year
+"""
+
+# DuckDB check of patch_infant_mortality.
+PATCH_INFANT_MORTALITY_SQL = f"""
+WITH has AS (SELECT DISTINCT file_path FROM ({REPORT_PARSE_SQL}) WHERE subject = 'Infant deaths'),
+patch AS (
+  SELECT city_name, year, arg_min(infant_deaths, file_path) AS v
+  FROM {_REPORT_BY_CITY} r WHERE file_path IN (SELECT file_path FROM has) GROUP BY ALL
+)
+SELECT h.row_id, h.city_name, h.year, coalesce(p.v, h.infant_deaths) AS infant_deaths, p.v IS NOT NULL AS patched
+FROM ({VITALS_HEALTH_SUMMARY_SQL}) h LEFT JOIN patch p ON p.city_name = h.city_name AND p.year = h.year
+"""
+
 
 
 def health_table(t: Tables) -> DataFrame:
