@@ -33,6 +33,24 @@ FROM city_master s CROSS JOIN city_master t
 """
 
 
+# DuckDB check of salary_training_grid: ordered pairs of different cities at
+# six salaries, persona cycling through the sorted list.
+SALARY_TRAINING_GRID_SQL = f"""
+WITH g AS (
+  SELECT s.city_name AS source_city, t.city_name AS target_city, k,
+         30000.0::DOUBLE + 54000.0::DOUBLE * k::DOUBLE AS salary,
+         s.cost_of_living_index::DOUBLE AS source_cost_index, t.cost_of_living_index::DOUBLE AS target_cost_index
+  FROM city_master s JOIN city_master t ON s.city_name <> t.city_name
+  CROSS JOIN (SELECT unnest(range(6)) AS k)
+)
+SELECT source_city, target_city, CAST(k AS INTEGER) AS k, salary,
+       (['budget_focused', 'early_career', 'family_focused'])[k % 3 + 1] AS persona,
+       source_cost_index, target_cost_index,
+       {py_round("salary * (target_cost_index / source_cost_index)", 2)} AS label
+FROM g
+"""
+
+
 
 def _indian(expr: str) -> str:
     """Whole-number text grouped the Indian way (1,00,000), value truncated."""
