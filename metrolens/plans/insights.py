@@ -14,6 +14,29 @@ from metrolens.operators import marts as ma
 from metrolens.operators import salary as sa
 from metrolens.operators import scoring as sc
 from metrolens.sources.tables import Tables
+from metrolens.plans.sqltext import py_round
+
+# DuckDB check of insight_pair_tradeoff with the default pair (city ids 1
+# and 2).
+INSIGHT_PAIR_TRADEOFF_SQL = f"""
+WITH m AS (
+  SELECT city_name, {py_round("avg(avg_aqi)", 1)} AS aqi, {py_round("avg(avg_rent_1bhk)", 0)} AS rent
+  FROM city_months GROUP BY city_name
+), a AS (
+  SELECT c.city_name AS city_a, m.aqi AS aqi_a, m.rent AS rent_a
+  FROM city_master c LEFT JOIN m ON m.city_name = c.city_name WHERE c.city_id = 1
+), b AS (
+  SELECT c.city_name AS city_b, m.aqi AS aqi_b, m.rent AS rent_b
+  FROM city_master c LEFT JOIN m ON m.city_name = c.city_name WHERE c.city_id = 2
+), j AS (
+  SELECT city_a, city_b, aqi_a, aqi_b, rent_a, rent_b,
+         CASE WHEN aqi_b <> 0 THEN aqi_a / aqi_b END AS aqi_ratio, rent_a - rent_b AS rent_diff
+  FROM a CROSS JOIN b
+)
+SELECT *, printf('%s averages AQI %.1f and 1BHK rent %.0f; %s averages AQI %.1f and rent %.0f '
+                 || '(rent difference %.0f).', city_a, aqi_a, rent_a, city_b, aqi_b, rent_b, rent_diff) AS text
+FROM j
+"""
 
 
 def _scores(t: Tables) -> DataFrame:
