@@ -14,6 +14,7 @@ from metrolens.operators import marts as ma
 from metrolens.operators import salary as sa
 from metrolens.operators import scoring as sc
 from metrolens.sources.tables import Tables
+from metrolens.plans.health import VITALS_HEALTH_SUMMARY_SQL
 from metrolens.plans.sqltext import py_round
 
 # DuckDB check of insight_pair_tradeoff with the default pair (city ids 1
@@ -38,6 +39,20 @@ SELECT *, printf('%s averages AQI %.1f and 1BHK rent %.0f; %s averages AQI %.1f
 FROM j
 """
 
+# DuckDB check of insight_infant_mortality: each city's latest year with
+# an infant-death figure and births.
+INSIGHT_INFANT_MORTALITY_SQL = f"""
+WITH h AS (
+  SELECT * FROM ({VITALS_HEALTH_SUMMARY_SQL}) WHERE infant_deaths IS NOT NULL AND total_births > 0
+  QUALIFY row_number() OVER (PARTITION BY city_name ORDER BY year DESC, row_id) = 1
+), r AS (
+  SELECT city_name, year, {py_round("infant_deaths / total_births * 1000.0", 1)} AS rate FROM h
+)
+SELECT city_name, year, rate, printf('%s recorded %.1f infant deaths per 1,000 births in %d.', city_name, rate, year)
+       AS text
+FROM r
+"""
+
 
 def _scores(t: Tables) -> DataFrame:
     return sc.score_all_cities(t.city_master, children=False)
