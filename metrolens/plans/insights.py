@@ -53,6 +53,29 @@ SELECT city_name, year, rate, printf('%s recorded %.1f infant deaths per 1,000 b
 FROM r
 """
 
+# DuckDB check of insight_most_selected: the most chosen city overall and
+# among early_career users (queries with a profile).
+INSIGHT_MOST_SELECTED_SQL = f"""
+WITH r AS (
+  SELECT q.persona, q.selected_city FROM relocation_queries q JOIN user_profiles p USING (user_id)
+  WHERE q.selected_city IS NOT NULL
+), s AS (
+  SELECT 'all' AS scope, selected_city FROM r
+  UNION ALL SELECT 'early_career' AS scope, selected_city FROM r WHERE persona = 'early_career'
+), c AS (
+  SELECT scope, selected_city, count(*) AS n FROM s GROUP BY ALL
+), t AS (
+  SELECT *, sum(n) OVER (PARTITION BY scope) AS total,
+         row_number() OVER (PARTITION BY scope ORDER BY n DESC, selected_city) AS rk
+  FROM c
+), w AS (
+  SELECT scope, selected_city AS city, n, {py_round("n / total * 100.0", 1)} AS share FROM t WHERE rk = 1
+)
+SELECT *, printf('%s is the most selected city (%s): %d selections, %.1f%% of the total.', city, scope, n, share)
+       AS text
+FROM w
+"""
+
 
 def _scores(t: Tables) -> DataFrame:
     return sc.score_all_cities(t.city_master, children=False)
