@@ -9,7 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metrolens.session import job_dir
 
@@ -32,6 +33,49 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Slots of a hash filter: 8 MB of bits, whatever the size of the corpus.  A
+# fuller filter lets more rows through; what follows it stays exact.
+FILTER_BITS = 26
+FILTER_SLOTS = 1 << FILTER_BITS
+
+
+def slot_of(hashed: Column) -> Column:
+    """Filter slot of a 64-bit hash: its top bits, counted from 1."""
+    return F.shiftrightunsigned(hashed, 64 - FILTER_BITS) + 1
+
+
+def slot_bitmaps(slots: DataFrame) -> DataFrame:
+    """The filter of all values in the column ``slot``: at most FILTER_SLOTS /
+    32768 rows (``bucket``, ``bits``) of 4 KB, so it can be broadcast at any size."""
+    return slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+
+
+def has_bit(bitmap: Column, position: Column) -> Column:
+    byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
+
+
+def in_filter(rows: DataFrame, hashed: Column, bitmaps: DataFrame) -> DataFrame:
+    """Rows whose hash may be in the filter; none that is gets lost."""
+    tested = rows.withColumn("slot", slot_of(hashed))
+    tested = tested.join(F.broadcast(bitmaps), F.bitmap_bucket_number("slot") == F.col("bucket"))
+    return tested.filter(has_bit(F.col("bits"), F.bitmap_bit_position("slot"))).select(*rows.columns)
+
+
+def collected_filter(bitmaps: DataFrame) -> np.ndarray:
+    """The filter's bits as one array of bytes (8 MB)."""
+    bits = np.zeros(FILTER_SLOTS // 8, np.uint8)
+    for bucket, own in bitmaps.collect():
+        bits[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(own, np.uint8)
+    return bits
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -5,21 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.llm.common import stored
+from metrolens.llm.common import has_bit, slot_bitmaps, slot_of, stored
 from metrolens.sources.tables import read_table
 
-# Slots of the filter: 8 MB of bits, whatever the size of the corpus.  A
-# fuller filter lets more single rows through to the grouping, which stays exact.
-FILTER_SLOTS = 1 << 26
-
 
 def _slots(sha: str = "text_sha256") -> list[Column]:
-    return [F.pmod(F.xxhash64(sha, F.lit(seed)), F.lit(FILTER_SLOTS)) for seed in (1, 2)]
-
-
-def _bit(bitmap: Column, position: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.expr("1") == F.floor(byte / F.pow(F.lit(2), position % 8)) % 2
+    return [slot_of(F.xxhash64(sha, F.lit(seed))) for seed in (1, 2)]
 
 
 def repeated_slots(hashed: DataFrame) -> DataFrame:
@@ -27,8 +18,7 @@ def repeated_slots(hashed: DataFrame) -> DataFrame:
     bitmaps of 32,768 slots each (``bucket``, ``bits``)."""
     slots = hashed.select(F.explode(F.array(*_slots())).alias("slot"))
     twice = slots.groupBy("slot").count().filter("count > 1")
-    return twice.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    return slot_bitmaps(twice)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -46,13 +36,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     hashed = stored(docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")),
                     "text-hashes")
-    # At most FILTER_SLOTS / 32768 rows of 4 KB: 8 MB at any corpus size.
     filters = F.broadcast(repeated_slots(hashed))
     tested = hashed
     for i, slot in enumerate(_slots()):
         part = filters.select(F.col("bucket").alias(f"b{i}"), F.col("bits").alias(f"bits{i}"))
         tested = tested.withColumn(f"s{i}", slot).join(part, F.bitmap_bucket_number(f"s{i}") == F.col(f"b{i}"), "left")
-    hit = [F.coalesce(_bit(F.col(f"bits{i}"), F.bitmap_bit_position(f"s{i}")), F.lit(False)) for i in range(2)]
+    hit = [F.coalesce(has_bit(F.col(f"bits{i}"), F.bitmap_bit_position(f"s{i}")), F.lit(False)) for i in range(2)]
     tested = tested.select("doc_id", "text_sha256", (hit[0] & hit[1]).alias("maybe"))
 
     single = tested.filter(~F.col("maybe")).select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.llm.bagminhash import BANDS, band_keys, overlap, shingles, signatures
-from metrolens.llm.common import stored, text_slices
+from metrolens.llm.common import in_filter, slot_bitmaps, slot_of, stored, text_slices
 from metrolens.sources.tables import read_table
 
 # Least weighted Jaccard similarity of two linked texts.
@@ -110,8 +110,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     "buckets")
     company = shared.groupBy("doc_id").agg(F.sum("count").alias("company"))
     members = stored(shared.select("doc_id", "bucket").join(company, "doc_id"), "members")
-    wanted = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
-        company.select("doc_id"), "doc_id", "left_semi"), "member-texts")
+    # A filter of bounded size picks the texts to compare, so the others never
+    # are shuffled; the few that slip through meet no partner later.
+    crowd = slot_bitmaps(company.select(slot_of(F.xxhash64("doc_id")).alias("slot")))
+    wanted = stored(in_filter(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
+                              F.xxhash64("doc_id"), crowd), "member-texts")
 
     links = None
     for election in range(ELECTIONS):
