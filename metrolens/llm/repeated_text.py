@@ -3,9 +3,9 @@
 Passages are compared as UTF-8 bytes.  Every window of WINDOW bytes is filed
 under its anchor, the substring of ANCHOR bytes in it with the smallest hash, so
 equal windows meet under the same anchor.  Anchors that occur once are done
-with.  The text around the others is brought together by anchor; equal pieces
-collapse, and a Burrows-Wheeler transform of the different ones finds the
-windows they share.
+with.  The pieces of text around the others are brought together by anchor.
+Equal pieces collapse (where an anchor has no other, a hash stands in for the
+text), and a Burrows-Wheeler transform of different ones finds the windows they share.
 """
 
 from __future__ import annotations
@@ -15,10 +15,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.llm.common import RollingHash, partitions, text_slices
+from metrolens.llm.common import (
+    RollingHash,
+    collected_filter,
+    may_hold,
+    partitions,
+    slot_bitmaps,
+    slot_of,
+    stored,
+    text_slices,
+)
 from metrolens.llm.suffix_intervals import repeated_windows
 from metrolens.sources.tables import read_table
 
@@ -30,11 +40,12 @@ PLACE_BITS = 20
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text number, first window, windows, anchor hash) of each run of windows with one anchor."""
-    hashes = RollingHash(data).windows(ANCHOR)
+    """(text number, first window, windows, anchor hash, hash of all their bytes) of each run of windows with one anchor."""
+    rolling = RollingHash(data)
+    hashes = rolling.windows(ANCHOR)
     starts = np.maximum(np.diff(offsets) - WINDOW + 1, 0)
     if not starts.sum():
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     # The place in the low bits makes the leftmost of equal anchors win.
     places = np.uint64((1 << PLACE_BITS) - 1)
     least = (hashes & ~places) | (np.arange(len(hashes), dtype=np.uint64) & places)
@@ -51,17 +62,28 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     count = np.diff(np.append(first, len(text)))
     begin = window[first]
     anchor = begin + (((chosen[first] & places).astype(np.int64) - begin) & int(places))
-    return text[first], begin - offsets[text[first]], count, hashes[anchor].view(np.int64)
+    whole = rolling.of(begin, begin + count + WINDOW - 1)
+    return text[first], begin - offsets[text[first]], count, hashes[anchor].view(np.int64), whole.view(np.int64)
 
 
-def _find_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first_row, _, data, offsets in text_slices(batch.column("text")):
-            text, begin, count, anchor = anchored_runs(data, offsets)
-            rows = pa.array(text + first_row)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), batch.column("doc_id").take(rows), batch.column("tag").take(rows),
-                 pa.array(begin, pa.int32()), pa.array(count, pa.int32())], ["anchor", "doc_id", "tag", "begin", "windows"])
+def _anchor_finder(repeated: Broadcast | None = None):
+    """Rows of all runs, or of those whose anchor may be in the filter ``repeated``."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first_row, _, data, offsets in text_slices(batch.column("text")):
+                runs = anchored_runs(data, offsets)
+                if repeated:
+                    often = may_hold(repeated.value, runs[3].view(np.uint64))
+                    runs = tuple(x[often] for x in runs)
+                text, begin, count, anchor, whole = runs
+                rows = pa.array(text + first_row)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor), pa.array(whole), batch.column("doc_id").take(rows), batch.column("tag").take(rows),
+                     pa.array(begin, pa.int32()), pa.array(count, pa.int32())],
+                    ["anchor", "whole", "doc_id", "tag", "begin", "windows"])
+
+    return find
 
 
 def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +97,8 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, runs in enumerate(batch.column("runs")):
             text = batch.column("text")[i].as_py().encode()
             fields = runs.values
-            for begin, windows, anchor in sorted(zip(*(fields.field(k).to_pylist() for k in range(3)), strict=True)):
-                piece = text[begin:begin + windows + WINDOW - 1]
+            for begin, windows, anchor, whole, alone in sorted(zip(*(fields.field(k).to_pylist() for k in range(5)), strict=True)):
+                piece = whole.to_bytes(8, "little", signed=True) if alone else text[begin:begin + windows + WINDOW - 1]
                 key = anchor.to_bytes(8, "little", signed=True) + piece
                 rows.append([anchor, ids[i], tags[i], begin, windows, piece])
                 seen = earliest.setdefault(key, len(rows) - 1)
@@ -188,19 +210,23 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     doc_id come in the order of their hashes.  Rows without a doc_id stay whole.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    count = partitions(docs.sparkSession)
+    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("tag"))
-    anchors = texts.filter("doc_id IS NOT NULL").mapInArrow(
-        _find_anchors, f"anchor long, doc_id {id_type}, tag long, begin int, windows int")
-    # A key of its own gives the join a fresh exchange on both sides, so that
-    # Spark can split the partition of a very frequent anchor.
-    often = anchors.groupBy("anchor").count().filter("count > 1").select(F.bitwise_not("anchor").alias("key"))
-    marked = anchors.withColumn("key", F.bitwise_not("anchor")).join(often, "key").groupBy("doc_id", "tag").agg(
-        F.collect_list(F.struct("begin", "windows", "anchor")).alias("runs"))
+    known = texts.filter("doc_id IS NOT NULL")
+    schema = f"anchor long, whole long, doc_id {id_type}, tag long, begin int, windows int"
+    often = stored(known.mapInArrow(_anchor_finder(), schema).groupBy("anchor").agg(
+        F.count("*").alias("count"), (F.min("whole") == F.max("whole")).alias("alone")).filter("count > 1").select(
+        F.bitwise_not("anchor").alias("key"), "alone"), "anchors")
+    # The second pass only sends on what a filter of bounded size lets through.
+    repeated = spark.sparkContext.broadcast(collected_filter(slot_bitmaps(
+        often.select(slot_of(F.bitwise_not("key")).alias("slot")))))
+    marked = known.mapInArrow(_anchor_finder(repeated), schema).withColumn("key", F.bitwise_not("anchor")).drop("anchor").join(
+        often, "key").groupBy("doc_id", "tag").agg(F.collect_list(F.struct(
+            "begin", "windows", F.bitwise_not("key").alias("anchor"), "whole", "alone")).alias("runs"))
     pieces = texts.join(marked, ["doc_id", "tag"], "left").select("doc_id", "tag", "text", "runs").mapInArrow(
         _cut_pieces, f"anchor long, doc_id {id_type}, tag long, begin int, windows int, piece binary")
-    ranges = pieces.repartition(count, "anchor").sortWithinPartitions("anchor").mapInArrow(
+    ranges = pieces.repartition(partitions(spark), "anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare_pieces, f"doc_id {id_type}, tag long, start int, end int")
     removed = ranges.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return texts.join(removed, ["doc_id", "tag"], "left").select("doc_id", "text", "ranges").mapInArrow(
