@@ -35,13 +35,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 # Slots of a hash filter: 8 MB of bits, whatever the size of the corpus.  A
 # fuller filter lets more rows through; what follows it stays exact.
-FILTER_BITS = 26
-FILTER_SLOTS = 1 << FILTER_BITS
+FILTER_SLOTS = 1 << 26
 
 
 def slot_of(hashed: Column) -> Column:
-    """Filter slot of a 64-bit hash: its top bits, counted from 1."""
-    return F.shiftrightunsigned(hashed, 64 - FILTER_BITS) + 1
+    """Filter slot of a 64-bit hash: its low bits, counted from 1."""
+    return hashed.bitwiseAND(FILTER_SLOTS - 1) + 1
 
 
 def slot_bitmaps(slots: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def collected_filter(bitmaps: DataFrame) -> np.ndarray:
 
 
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    slot = (hashes & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,21 +155,27 @@ def _compare_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         id_type = batch.schema.field("doc_id").type
+        # Rows without a piece are repeats already.
+        repeats = batch.filter(batch.column("piece").is_null())
+        yield pa.RecordBatch.from_arrays(
+            [repeats.column("doc_id"), repeats.column("tag"), repeats.column("begin"),
+             pc.add(pc.add(repeats.column("begin"), repeats.column("windows")), pa.scalar(WINDOW - 1, pa.int32()))],
+            ["doc_id", "tag", "start", "end"])
+        batch = batch.filter(batch.column("piece").is_valid())
         found = []
         for anchor, doc_id, tag, begin, windows, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             place = (doc_id, tag, begin, windows)
-            if piece is not None:
-                if anchor != current:
-                    if len(group) > 1:
-                        waiting.append(group)
-                        size += sum(map(len, group))
-                        if size > INDEX_BYTES:
-                            found += _shared_windows(waiting)
-                            waiting, size = [], 0
-                    current, group = anchor, {}
-                other = group.get(piece)
-                if other is None or place < other:
-                    group[piece], place = place, other
+            if anchor != current:
+                if len(group) > 1:
+                    waiting.append(group)
+                    size += sum(map(len, group))
+                    if size > INDEX_BYTES:
+                        found += _shared_windows(waiting)
+                        waiting, size = [], 0
+                current, group = anchor, {}
+            other = group.get(piece)
+            if other is None or place < other:
+                group[piece], place = place, other
             if place:
                 found.append((*place[:2], place[2], place[2] + place[3] + WINDOW - 1))
         yield batch_of(found)
