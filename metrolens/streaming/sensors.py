@@ -3,11 +3,11 @@
 A reading counts only when it was fetched no later than the end of its
 local day plus a lateness limit; that rule is per row, so the result does
 not depend on how files are grouped into micro-batches.  Exact repeats are
-removed by streaming de-duplication whose state expires with an event-time
-watermark on the reading's closing instant.  The watermark delay (lateness
-plus two days) keeps every reading that can still count, provided files
-land in fetch order: a closing instant is at most a day plus the lateness
-after the fetch time.
+removed by streaming de-duplication whose state expires with a watermark on
+the fetch time.  The fetch time comes from the collector, not from a sensor's
+own clock, so one reading dated in the future cannot make later ones look
+late.  Files may land up to the watermark delay (lateness plus two days) out
+of fetch order.
 
 The aggregate is kept per city and day (a small state: cities times days)
 and emitted in complete mode to ``foreachBatch``, which overwrites a
@@ -39,8 +39,8 @@ def daily_aggregate(stream: DataFrame, assignment: DataFrame, lateness_days: int
         se.canonical_pollutant(F.col("parameter")).isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
     close_at = se.local_day_end(F.col("datetime_local")) + F.make_interval(days=F.lit(lateness_days))
     rows = rows.withColumn("close_at", close_at).where(F.col("fetched_at") <= F.col("close_at"))
-    rows = rows.withWatermark("close_at", f"{lateness_days + 2} days")
-    rows = rows.dropDuplicates([*READING_COLUMNS, "close_at"])
+    rows = rows.withWatermark("fetched_at", f"{lateness_days + 2} days")
+    rows = rows.dropDuplicates(READING_COLUMNS)
     rows = rows.withColumn("measure_date", se.local_date(F.col("datetime_local"))).withColumn(
         "pollutant", se.canonical_pollutant(F.col("parameter")))
     j = rows.join(small_table(assignment), "location_id")

@@ -92,6 +92,22 @@ def test_stream_equals_batch_and_survives_restart(spark):
     assert daily.count() == daily.select(*key).distinct().count()
 
 
+def test_stream_keeps_readings_after_a_future_dated_one(spark):
+    src = tempfile.mkdtemp(prefix="readings-")
+    work = tempfile.mkdtemp(prefix="stream-")
+    # Made-up readings; the first comes from a sensor with a wrong clock.
+    rows = [(1, 7, "pm25", 10.0 * i, "u", f"{day}T10:00:00+05:30", ts(f"2024-01-0{i} 12:00:00"))
+            for i, day in enumerate(["2099-01-01", "2024-01-02", "2024-01-03"], start=1)]
+    args = (spark, f"{src}/*", spark.createDataFrame(rows, READ_SCHEMA).schema, stations(spark), city_rows(spark),
+            f"{work}/out", f"{work}/ckpt", 3)
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], READ_SCHEMA).coalesce(1).write.parquet(f"{src}/batch={i}")
+        final = run_daily_stream(*args)
+    batch = se.sensor_daily_all(spark.createDataFrame(rows, READ_SCHEMA), stations(spark), city_rows(spark), 3)
+    assert sorted(final.collect()) == sorted(batch.select("city_name", "measure_date", "pm25", "pm10", "no2").collect())
+    assert final.count() == 3
+
+
 def _day_end_micros(text):
     t = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
     end = dt.datetime.combine(t.date() + dt.timedelta(days=1), dt.time(0), tzinfo=t.tzinfo)
