@@ -26,7 +26,9 @@ RATE_COLUMNS = ["crude_death_rate", "crude_birth_rate_per_1000", "crude_death_ra
 def parse_year(c: Column) -> Column:
     """Year typed as text (' 2011', '2011.0') as an integer; null if it does
     not read as a number."""
-    return trunc_long(strip_ws(c).try_cast("double")).cast("int")
+    text = strip_ws(c)
+    # A cast alone would also read a type suffix, as in 7f.
+    return F.when(text.rlike(r"^[+-]?[0-9.]+$"), trunc_long(text.try_cast("double")).cast("int"))
 
 
 def canonical_city(df: DataFrame, cities: DataFrame, raw_col: str, out_col: str = "city_name") -> DataFrame:

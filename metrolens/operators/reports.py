@@ -31,8 +31,10 @@ def csv_cells(text: Column) -> Column:
 def report_number(cell: Column) -> Column:
     """Report mode: commas and blanks removed, read as a number and truncated;
     blank, 'nan', '-' or junk gives 0."""
-    v = F.regexp_replace(cell, r"[,\s]", "").try_cast("double")
-    ok = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    text = F.regexp_replace(cell, r"[,\s]", "")
+    v = text.try_cast("double")
+    # A cast alone would also read a type suffix, as in 12d.
+    ok = v.isNotNull() & text.rlike(r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$") & (F.abs(v) != F.lit(float("inf")))
     return F.when(ok, trunc_long(v)).otherwise(F.lit(0).cast("long"))
 
 

@@ -290,7 +290,7 @@ def band(score: Column) -> Column:
 
 def score_grid(scored: DataFrame, set_cols: list[str]) -> DataFrame:
     """Long table of the seven scores per member with best-in-set flag
-    (less than 0.01 below the set maximum), colour band and percentile rank
+    (the set maximum, compared in whole hundredths), colour band and percentile rank
     ((rank - 1) / (n - 1), ties sharing the lowest rank; 0 for one member)."""
     names = [("income", "income_score"), ("affordability", "affordability_score"),
              ("healthcare", "healthcare_score"), ("environment", "environment_score"),
@@ -302,6 +302,6 @@ def score_grid(scored: DataFrame, set_cols: list[str]) -> DataFrame:
     w = Window.partitionBy(*set_cols, "score_name")
     wo = w.orderBy(F.col("score").asc_nulls_first())
     return (long
-            .withColumn("is_best", F.abs(F.max("score").over(w) - F.col("score")) < F.lit(0.01))
+            .withColumn("is_best", F.round((F.max("score").over(w) - F.col("score")) * 100) < 1)
             .withColumn("band", band(F.col("score")))
             .withColumn("pct_rank", F.percent_rank().over(wo).cast("double")))

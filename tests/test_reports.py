@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from metrolens.operators import reports as rp
 
 LINE_SCHEMA = "line_id long, file_path string, line_no int, text string"
@@ -94,3 +96,8 @@ def test_parse_matches_python_on_whole_table(spark, sf001):
                  .collect())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_report_number_rejects_type_suffixes(spark):
+    df = spark.createDataFrame([("12d",), ("7f",), ("1,234",), ("-3.9",), ("nan",), ("",), (None,)], "c string")
+    assert [r.n for r in df.select(rp.report_number(F.col("c")).alias("n")).collect()] == [0, 0, 1234, -3, 0, 0, 0]
