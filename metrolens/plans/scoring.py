@@ -188,7 +188,7 @@ WITH s AS ({COMPARE_REQUESTS_BATCH_SQL}), l AS (
   FROM s
 )
 SELECT request_id, city_name, score_name, score,
-       abs(max(score) OVER (PARTITION BY request_id, score_name) - score) < 0.01 AS is_best,
+       round((max(score) OVER (PARTITION BY request_id, score_name) - score) * 100) < 1 AS is_best,
        CASE WHEN score IS NULL THEN NULL WHEN score >= 70 THEN 'green' WHEN score >= 45 THEN 'amber'
             ELSE 'red' END AS band,
        percent_rank() OVER (PARTITION BY request_id, score_name ORDER BY score ASC NULLS FIRST) AS pct_rank

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrolens.sources.sinks import table_exists
+
 # Largest row count that may be broadcast to every executor.  A dimension
 # above it is joined by a shuffle instead.
 BROADCAST_MAX_ROWS = 200_000
@@ -32,7 +34,7 @@ class Tables:
         return read_table(self.spark, self.base_dir, name)
 
     def exists(self, name: str) -> bool:
-        return os.path.exists(os.path.join(self.base_dir, f"{name}.parquet"))
+        return table_exists(self.spark, os.path.join(self.base_dir, f"{name}.parquet"))
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
