@@ -19,13 +19,17 @@ from metrolens.llm.common import stored, text_slices, words_by_text
 from metrolens.llm.subword_model import label_sample, train_subword_model
 from metrolens.sources.tables import read_table
 
-# Target share of tokens by domain of the labels table.
-TARGETS = {"plain": 0.95, "toxic": 0.05, "poor": 0.0}
+# Target share of tokens by domain of the labels table: fewer toxic and poor
+# tokens, yet some of both, so that most documents stay in the mix.
+TARGETS = {"plain": 0.88, "toxic": 0.07, "poor": 0.05}
 # Posteriors are kept in steps of 1/100.  All documents with the same posterior
 # have the same gradient, so three domains need at most 5,151 rates.
 STEPS = 100
-MAX_ITERATIONS = 40
+MAX_ITERATIONS = 60
 TOLERANCE = 1e-3
+# Domains that posteriors hardly tell apart make the plain descent crawl, so the
+# totals are decorrelated first, up to this share of their overall curvature.
+DAMPING = 0.03
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -54,14 +58,17 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: int) -> Dat
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, tokens long, posterior array<int>")
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """The rate of a posterior after the given gradient steps, from 1 on and never below 0."""
-    rate = "1D"
-    if steps:
-        moves = ", ".join("array(" + ", ".join(f"{x!r}D" for x in step) + ")" for step in steps)
-        rate = (f"aggregate(array({moves}), 1D, (rate, step) -> greatest(0D, rate - "
-                f"aggregate(zip_with(posterior, step, (p, s) -> p * s), 0D, (a, b) -> a + b)))")
-    return F.expr(rate)
+def _rates(steps: list[tuple[float, list[float]]]) -> Column:
+    """The last two rates (``now``, ``before``) of a posterior after the given
+    (momentum, gradient) steps, from 1 on and never below 0."""
+    start = "named_struct('now', 1D, 'before', 1D)"
+    if not steps:
+        return F.expr(start)
+    moves = ", ".join(f"struct({m!r}D AS m, array({', '.join(f'{x!r}D' for x in g)}) AS g)" for m, g in steps)
+    return F.expr(
+        f"aggregate(array({moves}), {start}, (rate, step) -> named_struct('now', greatest(0D, "
+        "rate.now + step.m * (rate.now - rate.before) - "
+        "aggregate(zip_with(posterior, step.g, (p, s) -> p * s), 0D, (a, b) -> a + b)), 'before', rate.now))")
 
 
 def fit_rates(cells: DataFrame, weights: list[float]) -> DataFrame:
@@ -69,23 +76,31 @@ def fit_rates(cells: DataFrame, weights: list[float]) -> DataFrame:
 
     Each iteration is one Spark aggregation over the cells.  It works out the
     current rates from the steps so far, so nothing is kept between iterations.
+    The descent has momentum, which starts anew whenever the distance grows.
     """
     k = len(weights)
     share = [F.get("posterior", F.lit(i)) / STEPS for i in range(k)]
     mass = cells.agg(*[F.coalesce(F.sum(F.col("tokens") * a * b), F.lit(0.0)) for a in share for b in share],
                      F.coalesce(F.sum("tokens"), F.lit(0))).first()
     total = float(mass[k * k]) or 1.0
-    # The steepest curvature of the objective bounds a safe step.
-    size = 1 / max(float(np.linalg.eigvalsh(np.array(mass[:k * k], float).reshape(k, k) / total).max()), 1e-9)
-    steps: list[list[float]] = []
+    curvature = np.array(mass[:k * k], float).reshape(k, k) / total
+    scale = np.linalg.inv(curvature + max(DAMPING * float(np.trace(curvature)), 1e-9) * np.eye(k))
+    steps: list[tuple[float, list[float]]] = []
+    age, last = 0, np.inf
     for _ in range(MAX_ITERATIONS):
-        now = cells.withColumn("rate", _rate(steps)).agg(
-            *[F.coalesce(F.sum(F.col("rate") * F.col("tokens") * s), F.lit(0.0)) for s in share]).first()
-        gap = np.array([float(x) for x in now]) / total - np.array(weights)
+        sums = cells.withColumn("rate", _rates(steps)).agg(
+            *[F.coalesce(F.sum(F.col(f"rate.{at}") * F.col("tokens") * s), F.lit(0.0))
+              for at in ("now", "before") for s in share]).first()
+        now, before = np.array(sums, float).reshape(2, k) / total
+        gap = now - np.array(weights)
         if np.abs(gap).max() < TOLERANCE:
             break
-        steps.append([float(x) for x in size * gap / STEPS])
-    return cells.select("posterior", _rate(steps).alias("rate"))
+        distance = float(gap @ scale @ gap)
+        age = age + 1 if distance <= last else 0
+        last = distance
+        momentum = max(age - 1, 0) / (age + 2)
+        steps.append((momentum, [float(x) for x in scale @ (gap + momentum * (now - before)) / STEPS]))
+    return cells.select("posterior", _rates(steps)["now"].alias("rate"))
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
