@@ -155,3 +155,6 @@ POLLUTANTS = ["pm25", "pm10", "no2"]
 PROFILE_AGE = (18, 80)
 PROFILE_DEPENDENTS = (0, 10)
 EXPERIENCE_RANGE = (0, 50)
+
+# Cities that the monthly trend table shows side by side.
+TREND_CITIES = ("Velmora", "Velvik")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from metrolens import config
 from metrolens.functions import clean_flag, nan_to_null, norm_key, safe_div, strip_ws, trunc_long
-from metrolens.sources.tables import small_table
 
 COUNT_COLUMNS = [
     "births_male", "births_female", "total_births", "municipal_births", "births_reported",
@@ -34,7 +33,7 @@ def parse_year(c: Column) -> Column:
 def canonical_city(df: DataFrame, cities: DataFrame, raw_col: str, out_col: str = "city_name") -> DataFrame:
     """Attach the canonical city name of a raw spelling (stripped, case
     ignored) through a broadcast lookup; unknown names give null."""
-    dim = small_table(cities.select(norm_key("city_name").alias("_ck"), F.col("city_name").alias(out_col)))
+    dim = cities.select(norm_key("city_name").alias("_ck"), F.col("city_name").alias(out_col))
     return df.withColumn("_ck", norm_key(raw_col)).join(dim, "_ck", "left").drop("_ck")
 
 
@@ -99,7 +98,7 @@ def interpolate(anchors: Column, year: Column) -> Column:
 def population_for(pairs: DataFrame, anchors: DataFrame, cities: DataFrame,
                    year_col: str = "year") -> DataFrame:
     """Add ``pop_estimate`` to rows keyed by canonical ``city_name`` and year."""
-    by_city = small_table(anchors_by_city(anchors, cities))
+    by_city = anchors_by_city(anchors, cities)
     return (pairs.join(by_city, "city_name", "left")
             .withColumn("pop_estimate", interpolate(F.col("anchors"), F.col(year_col)))
             .drop("anchors"))

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from metrolens import config
 from metrolens.functions import strip_ws, trunc_long
 
-# Comma outside double quotes: followed by an even number of quotes.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the cell after it; commas between double quotes belong to the
+# cell.  Nothing is tried twice, so the time is linear in the line's length.
+_CSV_CELL = r',((?:[^,"]++|"[^"]*+"?)*+)'
+
+
+def _raw_cells(text: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_CELL), F.lit(1))
 
 
 def csv_cells(text: Column) -> Column:
     """Cells of one CSV line: quote-aware split, outer quotes removed and
     doubled quotes unescaped."""
-    raw = F.split(text, _CSV_SPLIT, -1)
-    return F.transform(raw, lambda c: F.when(
+    return F.transform(_raw_cells(text), lambda c: F.when(
         c.rlike(r'^\s*".*"\s*$'),
         F.regexp_replace(F.regexp_extract(c, r'^\s*"(.*)"\s*$', 1), '""', '"')).otherwise(c))
 
@@ -93,14 +97,13 @@ def path_city_year(path: Column) -> tuple[Column, Column]:
     return F.regexp_extract(path, m, 1), F.regexp_extract(path, m, 2).try_cast("int")
 
 
-def report_vitals_summary(parsed: DataFrame) -> DataFrame:
-    """Per file: named birth, death and infant-death totals (first matching
-    line; absent is 0) and infant deaths per 1,000 births."""
+def report_vitals_summary(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file of ``files``: named birth, death and infant-death totals (first
+    matching line; absent is 0) and infant deaths per 1,000 births."""
     subjects = [s for s, _ in config.REPORT_VITAL_SUBJECTS]
     found = first_total(parsed, subjects)
     wide = found.groupBy("file_path").pivot("subject", subjects).agg(F.first("actual_total"))
-    files = parsed.select("file_path").distinct()
-    wide = files.join(wide, "file_path", "left")
+    wide = files.select("file_path").distinct().join(wide, "file_path", "left")
     city, year = path_city_year(F.col("file_path"))
     cols = [F.coalesce(F.col(f"`{s}`"), F.lit(0)).cast("long").alias(c) for s, c in config.REPORT_VITAL_SUBJECTS]
     out = wide.select("file_path", city.alias("city"), year.alias("year"), *cols)
@@ -108,8 +111,8 @@ def report_vitals_summary(parsed: DataFrame) -> DataFrame:
         F.col("total_births") != 0, F.col("infant_deaths") / F.col("total_births") * F.lit(1000.0)))
 
 
-def disease_burden(parsed: DataFrame) -> DataFrame:
-    """Per file and disease: summed cases and deaths over every line of the
+def disease_burden(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file of ``files`` and disease: summed cases and deaths over every line of the
     disease's subjects (none gives 0)."""
     spark = parsed.sparkSession
     rows = [(d, s, "cases") for d, cs, _ in config.DISEASE_SUBJECTS for s in cs]
@@ -120,7 +123,7 @@ def disease_burden(parsed: DataFrame) -> DataFrame:
     sums = hits.groupBy("file_path", "disease").agg(
         F.sum(F.when(F.col("kind") == "cases", F.col("annual_total"))).alias("cases"),
         F.sum(F.when(F.col("kind") == "deaths", F.col("annual_total"))).alias("deaths"))
-    grid = parsed.select("file_path").distinct().join(F.broadcast(diseases), how="cross")
+    grid = files.select("file_path").distinct().join(F.broadcast(diseases), how="cross")
     return grid.join(sums, ["file_path", "disease"], "left").select(
         "file_path", "disease", F.coalesce("cases", F.lit(0)).cast("long").alias("cases"),
         F.coalesce("deaths", F.lit(0)).cast("long").alias("deaths"))
@@ -129,12 +132,15 @@ def disease_burden(parsed: DataFrame) -> DataFrame:
 def field_counts(lines: DataFrame) -> DataFrame:
     """Per file: fields of the header line and kept / dropped lines after it
     (lines with more fields than the header are dropped; shorter ones kept,
-    padded with nulls when read)."""
-    n = F.size(F.split(F.col("text"), _CSV_SPLIT, -1))
-    counted = lines.select("file_path", "line_no", n.alias("n"))
-    header = (counted.where(F.col("line_no") == config.REPORT_HEADER_LINE)
-              .select("file_path", F.col("n").cast("int").alias("header_fields")))
-    after = counted.where(F.col("line_no") > config.REPORT_HEADER_LINE).join(header, "file_path")
-    return after.groupBy("file_path", "header_fields").agg(
-        F.count_if(F.col("n") <= F.col("header_fields")).cast("long").alias("kept"),
-        F.count_if(F.col("n") > F.col("header_fields")).cast("long").alias("dropped"))
+    padded with nulls when read).  A file that ends before its header line has
+    null header_fields and no lines of either kind."""
+    counted = lines.select("file_path", "line_no", F.size(_raw_cells(F.col("text"))).alias("n"))
+    at = F.col("line_no") - config.REPORT_HEADER_LINE
+    # Lines with equally many fields are counted together before files are.
+    sizes = counted.groupBy("file_path", "n").agg(
+        F.count_if(at == 0).alias("headers"), F.count_if(at > 0).alias("after"))
+    header = F.max(F.when(F.col("headers") > 0, F.col("n"))).over(Window.partitionBy("file_path"))
+    sizes = sizes.withColumn("header_fields", header.cast("int"))
+    return sizes.groupBy("file_path", "header_fields").agg(
+        F.coalesce(F.sum(F.when(F.col("n") <= F.col("header_fields"), F.col("after"))), F.lit(0)).cast("long").alias("kept"),
+        F.coalesce(F.sum(F.when(F.col("n") > F.col("header_fields"), F.col("after"))), F.lit(0)).cast("long").alias("dropped"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from metrolens import config
 from metrolens.functions import norm_key, split_pipe, strip_ws
-from metrolens.sources.tables import small_table
 
 
 def city_lookup(cities: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def resolve_names(requests: DataFrame, cities: DataFrame, id_col: str = "request
         F.posexplode_outer(list_col).alias("_pos", "typed_name"))
     exploded = (exploded.withColumn("position", (F.col("_pos") + 1).cast("int"))
                 .drop("_pos").withColumn("_key", norm_key("typed_name")))
-    dim = small_table(city_lookup(cities).select("_key", "city_name", *city_cols))
+    dim = city_lookup(cities).select("_key", "city_name", *city_cols)
     return exploded.join(dim, "_key", "left").drop("_key")
 
 

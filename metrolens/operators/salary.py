@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from metrolens import config
 from metrolens.functions import indian_grouping, norm_key, round_dp
-from metrolens.sources.tables import small_table
 
 
 def equivalent(salary: Column, source_index: Column, target_index: Column) -> Column:
@@ -16,9 +15,9 @@ def equivalent(salary: Column, source_index: Column, target_index: Column) -> Co
 
 
 def _index_lookup(cities: DataFrame, prefix: str) -> DataFrame:
-    return small_table(cities.select(norm_key("city_name").alias(f"_{prefix}_key"),
-                                     F.col("city_name").alias(f"{prefix}_city"),
-                                     F.col("cost_of_living_index").cast("double").alias(f"{prefix}_index")))
+    return cities.select(norm_key("city_name").alias(f"_{prefix}_key"),
+                         F.col("city_name").alias(f"{prefix}_city"),
+                         F.col("cost_of_living_index").cast("double").alias(f"{prefix}_index"))
 
 
 def check_salary_requests(requests: DataFrame, cities: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def salary_matrix(cities: DataFrame, base: float = config.MATRIX_BASE,
                         F.col("cost_of_living_index").cast("double").alias("_t"))
     if targets is not None:
         tgt = tgt.where(F.lower("target_city").isin([t.strip().lower() for t in targets]))
-    pairs = src.crossJoin(small_table(tgt))
+    pairs = src.crossJoin(tgt)
     req = F.when(F.col("source_city") == F.col("target_city"), F.lit(base)).otherwise(
         equivalent(F.lit(base), F.col("_s"), F.col("_t")))
     return pairs.select("source_city", "target_city", req.alias("required"))
@@ -77,7 +76,7 @@ def salary_training_grid(cities: DataFrame) -> DataFrame:
                         F.col("cost_of_living_index").cast("double").alias("source_cost_index"))
     tgt = cities.select(F.col("city_name").alias("target_city"),
                         F.col("cost_of_living_index").cast("double").alias("target_cost_index"))
-    pairs = src.join(small_table(tgt), F.col("source_city") != F.col("target_city"))
+    pairs = src.join(tgt, F.col("source_city") != F.col("target_city"))
     grid = pairs.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(config.GRID_STEPS - 1))))
     grid = grid.withColumn("k", F.col("k").cast("int"))
     salary = F.lit(config.GRID_BASE_SALARY) + F.lit(config.GRID_SALARY_STEP) * F.col("k").cast("double")
@@ -89,15 +88,20 @@ def salary_training_grid(cities: DataFrame) -> DataFrame:
         equivalent(salary, F.col("source_cost_index"), F.col("target_cost_index")).alias("label"))
 
 
+def with_delta(rows: DataFrame, current: str, needed: str) -> DataFrame:
+    """Add ``delta_pct``, the percent by which ``needed`` differs from
+    ``current``, and its ``verdict``; both null where an amount is."""
+    now, then = F.col(current), F.col(needed)
+    rows = rows.withColumn("delta_pct", F.when(now == 0, F.lit(0.0)).otherwise((then - now) / now * F.lit(100.0)))
+    delta, band = F.col("delta_pct"), config.DELTA_SAME_BAND
+    return rows.withColumn("verdict", F.when(delta > band, "more_needed").when(delta < -band, "saving")
+                           .when(delta.isNotNull(), "same"))
+
+
 def salary_delta_report(answers: DataFrame) -> DataFrame:
     """Percent difference from the current salary, a verdict and amounts
     grouped the Indian way."""
-    delta = F.when(F.col("current_salary") == 0, F.lit(0.0)).otherwise(
-        (F.col("equivalent_salary") - F.col("current_salary")) / F.col("current_salary") * F.lit(100.0))
-    band = config.DELTA_SAME_BAND
-    verdict = (F.when(F.col("delta_pct") > band, "more_needed")
-               .when(F.col("delta_pct") < -band, "saving").otherwise("same"))
-    out = answers.withColumn("delta_pct", delta)
-    return out.select("request_id", "delta_pct", verdict.alias("verdict"),
+    out = with_delta(answers, "current_salary", "equivalent_salary")
+    return out.select("request_id", "delta_pct", "verdict",
                       indian_grouping(F.col("current_salary")).alias("current_text"),
                       indian_grouping(F.col("equivalent_salary")).alias("equivalent_text"))

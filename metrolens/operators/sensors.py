@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from metrolens import config
 from metrolens.functions import strip_ws
-from metrolens.sources.tables import small_table
 
 LOCAL_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
@@ -96,7 +95,7 @@ def station_cities(stations: DataFrame, cities: DataFrame) -> DataFrame:
         "cell", F.explode(F.sequence(F.floor("min_lat").cast("int"), F.floor("max_lat").cast("int"))))
     st = stations.select("location_id", "latitude", "longitude",
                          F.floor("latitude").cast("int").alias("cell"))
-    j = st.join(small_table(boxes), "cell")
+    j = st.join(boxes, "cell")
     inside = (F.col("latitude").between(F.col("min_lat"), F.col("max_lat"))
               & F.col("longitude").between(F.col("min_lon"), F.col("max_lon")))
     return j.where(inside).select("location_id", "city_name")
@@ -134,7 +133,7 @@ def station_day_sums(readings: DataFrame) -> DataFrame:
 def city_daily_means(sums: DataFrame, assignment: DataFrame) -> DataFrame:
     """Daily mean per city and pollutant from station sums (null when the
     city has no reading of that pollutant that day)."""
-    j = sums.join(small_table(assignment), "location_id")
+    j = sums.join(assignment, "location_id")
     aggs = []
     for p in config.POLLUTANTS:
         hit = F.col("pollutant") == p

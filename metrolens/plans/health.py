@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,14 @@ from metrolens.functions import norm_key, round_dp
 from metrolens.operators import facilities as fa
 from metrolens.operators import health as he
 from metrolens.operators import reports as rp
-from metrolens.sources.tables import Tables, small_table
+from metrolens.operators import scoring as sc
+from metrolens.session import run_dir
+from metrolens.sources.sinks import insert_if_absent, write_table
+from metrolens.sources.tables import Tables
 from metrolens.plans.sqltext import norm, py_round
 
+log = logging.getLogger(__name__)
+
 _CANON = "(SELECT lower(city_name) AS k, city_name FROM city_master)"
 _BEDS = ("CASE WHEN regexp_full_match(trim(beds, E' \\t\\n\\r'), '[0-9]+(\\.[0-9]+)?') "
          "THEN CAST(trunc(CAST(trim(beds, E' \\t\\n\\r') AS DOUBLE)) AS BIGINT) ELSE 0 END")
@@ -278,10 +285,10 @@ FROM b
 # DuckDB check of city_master_build.
 CITY_MASTER_BUILD_SQL = f"""
 WITH d AS ({PER_LAKH_DENSITY_SQL}), l AS ({LATEST_COMPLETE_YEAR_SQL})
-SELECT c.city_id, c.city_name, d.hospital_beds_per_lakh, d.health_centres_per_lakh,
-       CASE WHEN l.crude_death_rate_per_1000 IS NOT NULL THEN {py_round("l.crude_death_rate_per_1000", 1)}
-            ELSE c.crude_death_rate END AS crude_death_rate,
-       c.cost_of_living_index
+SELECT c.* REPLACE (
+         d.hospital_beds_per_lakh AS hospital_beds_per_lakh, d.health_centres_per_lakh AS health_centres_per_lakh,
+         CASE WHEN l.crude_death_rate_per_1000 IS NOT NULL THEN {py_round("l.crude_death_rate_per_1000", 1)}
+              ELSE c.crude_death_rate END AS crude_death_rate)
 FROM city_master c LEFT JOIN d ON d.city_name = c.city_name LEFT JOIN l ON l.city_name = c.city_name
 """
 
@@ -340,7 +347,7 @@ _DISEASE_ROWS = ", ".join(
 DISEASE_BURDEN_SQL = f"""
 WITH p AS ({REPORT_PARSE_SQL}),
 m AS (SELECT * FROM (VALUES {_DISEASE_ROWS}) t(disease, subject, kind)),
-g AS (SELECT f.file_path, d.disease FROM (SELECT DISTINCT file_path FROM p) f
+g AS (SELECT f.file_path, d.disease FROM (SELECT DISTINCT file_path FROM report_lines) f
       CROSS JOIN (SELECT DISTINCT disease FROM m) d)
 SELECT g.file_path, g.disease,
        CAST(coalesce(sum(p.annual_total) FILTER (WHERE m.kind = 'cases'), 0) AS BIGINT) AS cases,
@@ -375,7 +382,7 @@ a AS (SELECT file_path, subject, arg_min(annual_total, line_no) AS t FROM p GROU
 w AS (
   SELECT f.file_path,
        {_PICKS}
-  FROM (SELECT DISTINCT file_path FROM p) f LEFT JOIN a USING (file_path) GROUP BY f.file_path
+  FROM (SELECT DISTINCT file_path FROM report_lines) f LEFT JOIN a USING (file_path) GROUP BY f.file_path
 )
 SELECT file_path, regexp_extract(file_path, {_PATH_PARTS}, 1) AS city,
        TRY_CAST(regexp_extract(file_path, {_PATH_PARTS}, 2) AS INTEGER) AS year,
@@ -416,9 +423,15 @@ def health_table(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------------ vitals
 
-def vitals_health_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Conformed city-year health table from the five vital-row layouts."""
-    return health_table(Tables(spark, base_dir))
+def vitals_health_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Conformed city-year health table from the five vital-row layouts.
+
+    Written to ``city_health_summary`` under ``out_dir`` (a new shared folder by
+    default); rows whose city or year does not parse go to ``rejected`` beside it.
+    """
+    out_dir = out_dir or run_dir(spark, "health")
+    write_table(vital_rejects(spark, base_dir), f"{out_dir}/rejected")
+    return write_table(health_table(Tables(spark, base_dir)), f"{out_dir}/city_health_summary")
 
 
 def vital_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -427,15 +440,6 @@ def vital_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return he.vital_rejects(he.conform_vitals(t.vital_rows, t.city_master))
 
 
-def write_health_summary(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the conformed health table (partitioned by year) and its reject
-    report."""
-    t = Tables(spark, base_dir)
-    health_table(t).write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/city_health_summary")
-    he.vital_rejects(he.conform_vitals(t.vital_rows, t.city_master)).write.mode("overwrite").parquet(
-        f"{out_dir}/vital_rejects")
-
-
 def population_interpolate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population estimate of every (city, year) that has vital rows."""
     t = Tables(spark, base_dir)
@@ -488,8 +492,8 @@ def health_summary_export(spark: SparkSession, base_dir: str) -> DataFrame:
     rate, ordered by city and year."""
     t = Tables(spark, base_dir)
     full = he.complete_periods(health_table(t))
-    dim = small_table(t.city_master.select("city_name", "hospital_beds_per_lakh", "health_centres_per_lakh",
-                                           F.col("crude_death_rate").alias("static_death_rate")))
+    dim = t.city_master.select("city_name", "hospital_beds_per_lakh", "health_centres_per_lakh",
+                               F.col("crude_death_rate").alias("static_death_rate"))
     return full.join(dim, "city_name", "left").select(
         "row_id", "city_name", "year", "total_births", "total_deaths", "crude_death_rate_per_1000",
         "hospital_beds_per_lakh", "health_centres_per_lakh", "static_death_rate").orderBy("city_name", "year")
@@ -512,9 +516,12 @@ def data_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- facilities
 
-def facility_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+def facility_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One facility summary per city, written to ``city_hospital_counts`` under
+    ``out_dir`` (a new shared folder by default)."""
     t = Tables(spark, base_dir)
-    return fa.facility_rollup(t.facilities, t.city_master)
+    return write_table(fa.facility_rollup(t.facilities, t.city_master),
+                       f"{out_dir or run_dir(spark, 'facilities')}/city_hospital_counts")
 
 
 def facility_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -564,18 +571,32 @@ def rebuild_city_master(t: Tables) -> DataFrame:
     return j.select(*cols)
 
 
-CITY_MASTER_BUILD_COLUMNS = ["city_id", "city_name", "hospital_beds_per_lakh", "health_centres_per_lakh",
-                             "crude_death_rate", "cost_of_living_index"]
-
+def city_master_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The city dimension with refreshed health figures, written to
+    ``city_master`` under ``out_dir`` (a new shared folder by default)."""
+    return write_table(rebuild_city_master(Tables(spark, base_dir)),
+                       f"{out_dir or run_dir(spark, 'cities')}/city_master")
 
-def city_master_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The refreshed health columns of the rebuilt city dimension; the
-    written table (`write_city_master`) keeps every column."""
-    return rebuild_city_master(Tables(spark, base_dir)).select(*CITY_MASTER_BUILD_COLUMNS)
 
+def score_refresh(spark: SparkSession, base_dir: str, score_version: str = "v1.0",
+                  out_dir: str | None = None) -> DataFrame:
+    """How each city's scores and ranks move once its health figures are refreshed.
 
-def write_city_master(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    rebuild_city_master(Tables(spark, base_dir)).write.mode("overwrite").parquet(f"{out_dir}/city_master")
+    The new scores go to ``city_scores`` under ``out_dir`` (a new shared folder by
+    default), each city, persona and version once however often this runs.
+    """
+    out_dir = out_dir or run_dir(spark, "scores")
+    t = Tables(spark, base_dir)
+    old, new = (sc.rank_in_set(sc.score_all_cities(cities), ["persona"]) for cities in (t.city_master, rebuild_city_master(t)))
+    new = new.select("city_id", "city_name", "persona", F.lit(score_version).alias("score_version"),
+                     *config.SCORE_COLUMNS, "rank")
+    insert_if_absent(spark, new, f"{out_dir}/city_scores", ["city_id", "persona", "score_version"], "city_id")
+    old = old.select("city_id", "persona", F.col("healthcare_score").alias("old_healthcare"),
+                     F.col("adjusted_life_score").alias("old_score"), F.col("rank").alias("old_rank"))
+    return new.join(old, ["city_id", "persona"]).select(
+        "city_id", "city_name", "persona", "score_version", "old_healthcare",
+        F.col("healthcare_score").alias("new_healthcare"), "old_score", F.col("adjusted_life_score").alias("new_score"),
+        "old_rank", F.col("rank").alias("new_rank"), (F.col("old_rank") - F.col("rank")).alias("rank_change"))
 
 
 def provenance_report(spark: SparkSession, base_dir: str, compared: list[str] | None = None) -> DataFrame:
@@ -585,9 +606,18 @@ def provenance_report(spark: SparkSession, base_dir: str, compared: list[str] |
 
 # ----------------------------------------------------------------- reports
 
-def report_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every report file parsed into one clean row per data line."""
-    return rp.parse_reports(Tables(spark, base_dir).report_lines)
+def report_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every report file parsed into one clean row per data line.
+
+    Written to ``reports`` under ``out_dir`` (a new shared folder by default).
+    Files with an unexpected header line go to ``header_warnings`` beside it,
+    and their number is logged.
+    """
+    out_dir = out_dir or run_dir(spark, "reports")
+    odd = write_table(report_header_warnings(spark, base_dir), f"{out_dir}/header_warnings").count()
+    if odd:
+        log.warning("%d report files have an unexpected header line: %s/header_warnings", odd, out_dir)
+    return write_table(rp.parse_reports(Tables(spark, base_dir).report_lines), f"{out_dir}/reports")
 
 
 def report_header_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -602,11 +632,13 @@ def control_totals(spark: SparkSession, base_dir: str,
 
 
 def report_vitals_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.report_vitals_summary(rp.parse_reports(Tables(spark, base_dir).report_lines))
+    lines = Tables(spark, base_dir).report_lines
+    return rp.report_vitals_summary(rp.parse_reports(lines), lines)
 
 
 def disease_burden(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.disease_burden(rp.parse_reports(Tables(spark, base_dir).report_lines))
+    lines = Tables(spark, base_dir).report_lines
+    return rp.disease_burden(rp.parse_reports(lines), lines)
 
 
 def csv_skip_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -614,8 +646,8 @@ def csv_skip_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _report_by_city(t: Tables) -> DataFrame:
-    rv = rp.report_vitals_summary(rp.parse_reports(t.report_lines))
-    dim = small_table(t.city_master.select(norm_key("city_name").alias("_k"), "city_name"))
+    rv = rp.report_vitals_summary(rp.parse_reports(t.report_lines), t.report_lines)
+    dim = t.city_master.select(norm_key("city_name").alias("_k"), "city_name")
     return rv.join(dim, norm_key("city") == F.col("_k")).drop("_k")
 
 

@@ -13,6 +13,8 @@ from metrolens.operators import health as he
 from metrolens.operators import marts as ma
 from metrolens.operators import salary as sa
 from metrolens.operators import scoring as sc
+from metrolens.session import run_dir
+from metrolens.sources.sinks import write_table
 from metrolens.sources.tables import Tables
 from metrolens.plans.health import VITALS_HEALTH_SUMMARY_SQL
 from metrolens.plans.sqltext import py_round
@@ -247,9 +249,10 @@ DIGEST_ORDER = ["insight_persona_leader", "insight_healthcare", "insight_gap_to_
                 "insight_salary_premium"]
 
 
-def insight_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+def insight_digest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten insights in fixed order; an insight without a row reads
-    'unavailable'."""
+    'unavailable'.  Also written as text, one entry per line, to ``insights``
+    under ``out_dir`` (a new shared folder by default)."""
     parts = []
     for i, name in enumerate(DIGEST_ORDER, start=1):
         df = globals()[name](spark, base_dir)
@@ -263,12 +266,10 @@ def insight_digest(spark: SparkSession, base_dir: str) -> DataFrame:
         found = found.unionByName(p)
     ids = spark.createDataFrame([(i, n) for i, n in enumerate(DIGEST_ORDER, start=1)], "entry int, insight string")
     j = ids.join(found, "entry", "left")
-    return j.select("entry", "insight", F.col("text").isNotNull().alias("available"),
-                    F.coalesce("text", F.lit("unavailable")).alias("text")).orderBy("entry")
-
-
-def write_digest(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the digest as a text file, one entry per line, in order."""
-    d = insight_digest(spark, base_dir)
-    line = F.format_string("%d. %s", F.col("entry"), F.col("text"))
-    d.select(line.alias("value")).coalesce(1).write.mode("overwrite").text(f"{out_dir}/insights")
+    out_dir = out_dir or run_dir(spark, "digest")
+    digest = write_table(j.select("entry", "insight", F.col("text").isNotNull().alias("available"),
+                                  F.coalesce("text", F.lit("unavailable")).alias("text")), f"{out_dir}/entries")
+    # Ten lines, in order, in one file.
+    digest.coalesce(1).sortWithinPartitions("entry").select(
+        F.format_string("%d. %s", "entry", "text")).write.text(f"{out_dir}/insights")
+    return digest.orderBy("entry")

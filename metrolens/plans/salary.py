@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from metrolens import config
 from metrolens.operators import salary as sa
+from metrolens.session import run_dir
+from metrolens.sources.sinks import write_table
 from metrolens.sources.tables import Tables
 from metrolens.plans.sqltext import norm, py_round
 
@@ -80,11 +82,19 @@ def checked_salary_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return sa.check_salary_requests(t.salary_requests, t.city_master)
 
 
-def salary_requests_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Equivalent salary and multiplier of every accepted request."""
-    ans = sa.answer_salary_requests(checked_salary_requests(spark, base_dir))
-    return ans.select("request_id", "source_city", "target_city", "current_salary",
-                      "equivalent_salary", "multiplier")
+ANSWER_COLUMNS = ["request_id", "source_city", "target_city", "current_salary", "equivalent_salary", "multiplier"]
+
+
+def salary_requests_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Equivalent salary and multiplier of every accepted request.
+
+    Written to ``answers`` under ``out_dir`` (a new shared folder by default);
+    rejected requests go to ``rejected`` beside it, with their reasons.
+    """
+    out_dir = out_dir or run_dir(spark, "salaries")
+    checked = checked_salary_requests(spark, base_dir)
+    write_table(checked.where(~F.col("valid")).select("request_id", "reasons"), f"{out_dir}/rejected")
+    return write_table(sa.answer_salary_requests(checked).select(*ANSWER_COLUMNS), f"{out_dir}/answers")
 
 
 def salary_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,18 +102,6 @@ def salary_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
     return checked_salary_requests(spark, base_dir).where(~F.col("valid")).select("request_id", "reasons")
 
 
-def write_salary_requests(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    checked = checked_salary_requests(spark, base_dir)
-    stage = f"{out_dir}/_checked"
-    checked.write.mode("overwrite").parquet(stage)
-    checked = spark.read.parquet(stage)
-    checked.where(~F.col("valid")).select("request_id", "reasons").write.mode("overwrite").parquet(
-        f"{out_dir}/rejected")
-    sa.answer_salary_requests(checked).select(
-        "request_id", "source_city", "target_city", "current_salary", "equivalent_salary", "multiplier",
-    ).write.mode("overwrite").parquet(f"{out_dir}/answers")
-
-
 def salary_matrix(spark: SparkSession, base_dir: str, base: float = config.MATRIX_BASE) -> DataFrame:
     return sa.salary_matrix(Tables(spark, base_dir).city_master, base)
 

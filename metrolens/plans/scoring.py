@@ -11,7 +11,9 @@ from metrolens.functions import norm_key, round_dp, strip_ws
 from metrolens.operators import requests as rq
 from metrolens.operators import scoring as sc
 from metrolens.plans.sqltext import norm, py_round, scores_from
-from metrolens.sources.tables import Tables, small_table
+from metrolens.session import run_dir
+from metrolens.sources.sinks import write_table
+from metrolens.sources.tables import Tables
 
 SCORE_COLS = config.SCORE_COLUMNS
 
@@ -79,7 +81,7 @@ FROM ({scores_from(f"(SELECT c.*, p.persona, k.has_children FROM city_master c C
 
 # DuckDB check of persona_export.
 PERSONA_EXPORT_SQL = f"""
-SELECT city_name, persona, CAST({_RANK.format("persona")} AS INTEGER) AS rank, adjusted_life_score, state,
+SELECT city_name, persona, CAST({_RANK.format("persona")} AS INTEGER) AS rank, {", ".join(SCORE_COLS)}, state,
        region, cost_of_living_index, pollution_aqi_avg, hospital_beds_per_lakh
 FROM {_ALL}
 """
@@ -172,8 +174,7 @@ p AS (
          max(adjusted_life_score) FILTER (WHERE persona = 'budget_focused') AS budget_focused_score
   FROM {_ALL} GROUP BY city_id
 )
-SELECT c.city_id, c.city_name, c.cost_of_living_index, p.early_career_score, p.family_focused_score,
-       p.budget_focused_score
+SELECT c.*, p.early_career_score, p.family_focused_score, p.budget_focused_score
 FROM city_master c JOIN p USING (city_id) WHERE lower(c.city_name) IN (SELECT k FROM k)
 """
 
@@ -225,11 +226,11 @@ def persona_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def persona_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """BI export: rank and composite per persona plus the city's headline
+    """BI export: rank and scores per persona plus the city's headline
     attributes."""
     t = Tables(spark, base_dir)
     scored = sc.rank_in_set(sc.score_all_cities(t.city_master, children=False), ["persona"])
-    return scored.select("city_name", "persona", "rank", "adjusted_life_score", "state", "region",
+    return scored.select("city_name", "persona", "rank", *SCORE_COLS, "state", "region",
                          "cost_of_living_index", "pollution_aqi_avg", "hospital_beds_per_lakh")
 
 
@@ -285,14 +286,10 @@ def city_profiles(cities: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def city_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profiles of the cities named as salary-request sources: identity, cost
-    index and the three persona composites (`city_profiles` keeps every
-    attribute)."""
+    """Profiles of the cities named as salary-request sources."""
     t = Tables(spark, base_dir)
     lookups = t.salary_requests.select(strip_ws("source_city").alias("name"))
-    return city_profiles(t.city_master, lookups).select(
-        "city_id", "city_name", "cost_of_living_index", "early_career_score", "family_focused_score",
-        "budget_focused_score")
+    return city_profiles(t.city_master, lookups)
 
 
 # ------------------------------------------------------- comparison requests
@@ -325,12 +322,21 @@ def compare_scored(spark: SparkSession, base_dir: str,
     return score_requests(check_requests(t.compare_requests, t.city_master, max_cities))
 
 
-def compare_requests_batch(spark: SparkSession, base_dir: str,
-                           max_cities: int = config.MAX_COMPARED) -> DataFrame:
+def compare_requests_batch(spark: SparkSession, base_dir: str, max_cities: int = config.MAX_COMPARED,
+                           out_dir: str | None = None) -> DataFrame:
     """One row per valid request and city: the seven scores within the
-    request's set, rank and winner flag."""
-    return compare_scored(spark, base_dir, max_cities).select(
-        "request_id", "position", "city_name", *SCORE_COLS, "rank", "is_winner")
+    request's set, rank and winner flag.
+
+    Written to ``scored`` under ``out_dir`` (a new shared folder by default);
+    rejected requests go to ``rejected`` beside it, with their reasons.  The
+    checked rows are stored once and both tables made from them.
+    """
+    out_dir = out_dir or run_dir(spark, "comparisons")
+    t = Tables(spark, base_dir)
+    checked = write_table(check_requests(t.compare_requests, t.city_master, max_cities), f"{out_dir}/checked")
+    write_table(rq.rejected_requests(checked), f"{out_dir}/rejected")
+    return write_table(score_requests(checked).select(
+        "request_id", "position", "city_name", *SCORE_COLS, "rank", "is_winner"), f"{out_dir}/scored")
 
 
 def compare_rejected(spark: SparkSession, base_dir: str,
@@ -340,22 +346,6 @@ def compare_rejected(spark: SparkSession, base_dir: str,
     return rq.rejected_requests(check_requests(t.compare_requests, t.city_master, max_cities))
 
 
-def write_compare_requests(spark: SparkSession, base_dir: str, out_dir: str,
-                           max_cities: int = config.MAX_COMPARED) -> None:
-    """Score every request and write ``scored`` and ``rejected`` Parquet
-    tables under ``out_dir``.  The checked rows are written once and both
-    outputs read from them, so the request table is scanned once."""
-    t = Tables(spark, base_dir)
-    checked = check_requests(t.compare_requests, t.city_master, max_cities)
-    stage = f"{out_dir}/_checked"
-    checked.write.mode("overwrite").parquet(stage)
-    checked = spark.read.parquet(stage)
-    rq.rejected_requests(checked).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    (score_requests(checked)
-     .select("request_id", "position", "city_name", *SCORE_COLS, "rank", "is_winner")
-     .write.mode("overwrite").parquet(f"{out_dir}/scored"))
-
-
 def minmax_normalise(spark: SparkSession, base_dir: str,
                      max_cities: int = config.MAX_COMPARED) -> DataFrame:
     """Each scored attribute of each valid request's cities scaled to 0-100

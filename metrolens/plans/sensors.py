@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators import sensors as se
+from metrolens.session import run_dir
+from metrolens.sources.sinks import write_table
 from metrolens.sources.tables import Tables
 
 # DuckDB check of station_city_assign.
@@ -101,16 +103,13 @@ def station_city_assign(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_daily_batch(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2024, 12, 31),
-                       days: int = 90) -> DataFrame:
-    """Daily city pollutant means over the last ``days`` days up to ``as_of``."""
+                       days: int = 90, out_dir: str | None = None) -> DataFrame:
+    """Daily city pollutant means over the last ``days`` days up to ``as_of``,
+    written to ``air_quality_daily`` under ``out_dir`` (a new shared folder by
+    default)."""
     t = Tables(spark, base_dir)
-    return se.sensor_daily(t.air_readings, t.stations, t.city_master, as_of, days)
-
-
-def write_sensor_daily(spark: SparkSession, base_dir: str, out_dir: str,
-                       as_of: dt.date = dt.date(2024, 12, 31), days: int = 90) -> None:
-    sensor_daily_batch(spark, base_dir, as_of, days).write.mode("overwrite").parquet(
-        f"{out_dir}/air_quality_daily")
+    daily = se.sensor_daily(t.air_readings, t.stations, t.city_master, as_of, days)
+    return write_table(daily, f"{out_dir or run_dir(spark, 'sensors')}/air_quality_daily")
 
 
 def sensor_daily_all(spark: SparkSession, base_dir: str, lateness_days: int = 3) -> DataFrame:

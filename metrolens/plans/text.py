@@ -18,7 +18,7 @@ from metrolens.plans import ml as pm
 from metrolens.plans.scoring import check_requests, score_requests
 from metrolens.session import job_dir
 from metrolens.sources import sinks
-from metrolens.sources.tables import Tables, small_table
+from metrolens.sources.tables import Tables
 
 MODEL_VERSION = "city_recommender-rf200"
 
@@ -40,7 +40,7 @@ def log_rows(spark: SparkSession, base_dir: str, created_at: dt.datetime, model_
     preds = pm.predict_city_batch(spark, base_dir)
     reasons = prediction_reasoning(spark, base_dir, preds).select("user_id", "text")
     profiles = t.user_profiles.select("user_id", "persona")
-    ids = small_table(t.city_master.select(F.col("city_name").alias("predicted_city"), "city_id"))
+    ids = t.city_master.select(F.col("city_name").alias("predicted_city"), "city_id")
     j = preds.join(profiles, "user_id").join(reasons, "user_id", "left").join(ids, "predicted_city", "left")
     return j.select(F.col("user_id").alias("request_id"), "persona", "city_id", "confidence",
                     F.col("text").alias("explanation"), F.lit(model_version).alias("model_version"),
@@ -83,7 +83,7 @@ def comparison_narrative(spark: SparkSession, base_dir: str) -> DataFrame:
     prov = fa.provenance_report(t.city_master, t.facilities).select("city_name", "kind", "data_source")
     # One salary equivalent per request: the user's income moved from the
     # winner to the first other city in request order.
-    idx = small_table(t.city_master.select("city_name", F.col("cost_of_living_index").cast("double").alias("_ix")))
+    idx = t.city_master.select("city_name", F.col("cost_of_living_index").cast("double").alias("_ix"))
     first_other = (ranked.where(F.col("rank") != 1)
                    .groupBy("request_id").agg(F.min_by("city_name", "position").alias("target_city")))
     win = ranked.where(F.col("rank") == 1).select("request_id", F.col("city_name").alias("winner"),

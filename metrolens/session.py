@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared folder, e.g. ``job_dir(spark, "models", "salary")``."""
     return os.path.join(shared_dir(spark), *parts)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for what one run of job ``name`` writes."""
+    return job_dir(spark, name, uuid.uuid4().hex)

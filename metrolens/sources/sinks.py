@@ -39,28 +39,42 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path``, which must not exist yet, and return
+    the stored rows."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def insert_if_absent(spark: SparkSession, batch: DataFrame, target: str, keys: list[str],
-                     order_col: str) -> tuple[int, int, int]:
+                     order_col: str, columns: list[str] | None = None) -> tuple[int, int, int]:
     """Append rows of ``batch`` whose key is not yet stored at ``target``.
 
-    The new rows are first written to a staging folder beside the target
-    (cutting the lineage, so the anti-join never reads files it is
-    appending), then appended.  Returns (source rows, inserted rows, total
+    The batch is worked out once, into a staging folder beside the target:
+    its first row per key, how many rows had that key, and whether the key
+    is stored already.  The new rows are then appended from there, with
+    ``columns`` only if given.  Returns (source rows, inserted rows, total
     rows after the load).
     """
-    source_rows = batch.count()
-    fresh = first_per_key(batch, keys, order_col)
+    columns = columns or batch.columns
+    others = [c for c in columns if c not in keys]
+    found = batch.groupBy(*keys).agg(
+        F.min_by(F.struct(*others), F.col(order_col)).alias("_row"), F.count(F.lit(1)).alias("_rows"))
     exists = table_exists(spark, target)
     if exists:
-        stored = spark.read.parquet(target)
-        fresh = fresh.join(stored.select(*keys).distinct(), keys, "left_anti")
-        fresh = fresh.select(*[F.col(c).cast(stored.schema[c].dataType) for c in batch.columns])
+        known = spark.read.parquet(target).select(*keys).distinct().withColumn("_known", F.lit(True))
+        found = found.join(known, keys, "left")
+    else:
+        found = found.withColumn("_known", F.lit(None).cast("boolean"))
     staging = f"{target.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    fresh.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    inserted = staged.count()
-    if inserted or not exists:
-        staged.write.mode("append").parquet(target)
+    staged = write_table(found, staging)
+    counts = staged.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count_if(F.col("_known").isNull())).first()
+    if counts[1] or not exists:
+        fresh = staged.where(F.col("_known").isNull())
+        fresh = fresh.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in columns])
+        if exists:
+            stored = spark.read.parquet(target).schema
+            fresh = fresh.select(*[F.col(c).cast(stored[c].dataType) for c in columns])
+        fresh.write.mode("append").parquet(target)
     remove_own_folder(spark, staging)
-    total = spark.read.parquet(target).count()
-    return source_rows, inserted, total
+    return counts[0], counts[1], spark.read.parquet(target).count()

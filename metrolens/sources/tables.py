@@ -1,20 +1,14 @@
-"""Reading the landed Parquet tables and guarding broadcasts."""
+"""Reading the landed Parquet tables."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from metrolens.operators.quality import require_columns
 from metrolens.sources.sinks import table_exists
 
-# Largest row count that may be broadcast to every executor.  A dimension
-# above it is joined by a shuffle instead.
-BROADCAST_MAX_ROWS = 200_000
-
-_SIZE_CHECKS: dict[int, bool] = {}
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``<base_dir>/<name>.parquet``."""
@@ -22,7 +16,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).city_master``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, d).city_master``.
+
+    A table without its required columns fails with an error that names them.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -31,25 +28,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        return require_columns(read_table(self.spark, self.base_dir, name), name)
 
     def exists(self, name: str) -> bool:
         return table_exists(self.spark, os.path.join(self.base_dir, f"{name}.parquet"))
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a
-    large table.  The answer is remembered per plan.
-    """
-    key = hash((df.semanticHash(), max_rows))
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
-
-
-def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small, else
-    leave the join strategy to the optimizer (a shuffle join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

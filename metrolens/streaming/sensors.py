@@ -27,7 +27,6 @@ from pyspark.sql.types import StructType
 from metrolens import config
 from metrolens.operators import sensors as se
 from metrolens.sources.sinks import table_exists
-from metrolens.sources.tables import small_table
 
 READING_COLUMNS = ["location_id", "sensor_id", "parameter", "value", "unit", "datetime_local", "fetched_at"]
 
@@ -43,7 +42,7 @@ def daily_aggregate(stream: DataFrame, assignment: DataFrame, lateness_days: int
     rows = rows.dropDuplicates(READING_COLUMNS)
     rows = rows.withColumn("measure_date", se.local_date(F.col("datetime_local"))).withColumn(
         "pollutant", se.canonical_pollutant(F.col("parameter")))
-    j = rows.join(small_table(assignment), "location_id")
+    j = rows.join(assignment, "location_id")
     aggs = []
     for p in config.POLLUTANTS:
         hit = F.col("pollutant") == p

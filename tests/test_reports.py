@@ -35,9 +35,9 @@ def test_parse_fill_down_and_numbers(spark):
     ct = {r.subject: (r.actual_total, r.status) for r in
           rp.control_totals(parsed, df, [("Dengue cases", 2500), ("Total births", 1), ("Malaria cases", 3)]).collect()}
     assert ct == {"Dengue cases": (2500, "ok"), "Total births": (54669, "mismatch"), "Malaria cases": (None, "missing")}
-    burden = {r.disease: (r.cases, r.deaths) for r in rp.disease_burden(parsed).collect()}
+    burden = {r.disease: (r.cases, r.deaths) for r in rp.disease_burden(parsed, df).collect()}
     assert burden["dengue"] == (2507, 0) and burden["swine flu"] == (12, 0) and burden["rabies"] == (0, 0)
-    summary = rp.report_vitals_summary(parsed).first()
+    summary = rp.report_vitals_summary(parsed, df).first()
     assert (summary.city, summary.year, summary.total_births, summary.infant_deaths) == ("pune", 2017, 54669, 0)
     assert summary.infant_per_1000_births == 0.0
 
@@ -49,11 +49,23 @@ def test_header_warning_and_field_counts(spark):
     df = spark.createDataFrame(good + bad, LINE_SCHEMA)
     warn = [r.file_path for r in rp.header_warnings(df).collect()]
     assert warn == ["b/part1/y/2021/b.csv"]
+    # Files that end at their header line, or before it.
+    df = df.unionAll(spark.createDataFrame(
+        [(200 + n, "c.csv", n, "SR,D") for n in range(1, 5)] + [(300, "d.csv", 1, "t")], LINE_SCHEMA))
     counts = {r.file_path: (r.header_fields, r.kept, r.dropped) for r in rp.field_counts(df).collect()}
+    assert counts["c.csv"] == (2, 0, 0) and counts["d.csv"] == (None, 0, 0)
     assert counts["a/part1/x/2020/a.csv"] == (16, 2, 1)
     assert counts["b/part1/y/2021/b.csv"] == (2, 1, 0)
 
 
+def test_files_without_data_lines_count_as_zero(spark):
+    df = spark.createDataFrame([(n, "reports/part1/pune/2020/r.csv", n, "SR,D") for n in range(1, 5)], LINE_SCHEMA)
+    parsed = rp.parse_reports(df)
+    row = rp.report_vitals_summary(parsed, df).first()
+    assert (row.city, row.total_births, row.infant_per_1000_births) == ("pune", 0, None)
+    assert [(r.cases, r.deaths) for r in rp.disease_burden(parsed, df).collect()] == [(0, 0)] * 5
+
+
 def _number(cell):
     text = "".join(ch for ch in cell if ch != "," and not ch.isspace())
     try:
