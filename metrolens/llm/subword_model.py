@@ -22,7 +22,8 @@ BUCKET_BITS = 17
 DIMENSIONS = 8
 # At most this many labelled rows train a model.
 SAMPLE_ROWS = 3000
-EPOCHS = 12
+# Steps of gradient descent, however few labelled rows there are.
+UPDATES = 36_000
 LEARNING_RATE = 2.0
 
 
@@ -120,11 +121,11 @@ def train_subword_model(labelled: DataFrame, classes: int, sample_rows: int = SA
     bias = np.zeros(classes, np.float32)
     texts = [(np.frombuffer(r.ids, np.int32), np.frombuffer(r.counts, np.int32), r.label) for r in rows]
     texts = [(ids, (n / n.sum()).astype(np.float32), label) for ids, n, label in texts if len(ids)]
-    steps, total = 0, EPOCHS * max(len(texts), 1)
-    for _ in range(EPOCHS):
-        for i in rng.permutation(len(texts)):
+    steps = 0
+    while texts and steps < UPDATES:
+        for i in rng.permutation(len(texts))[:UPDATES - steps]:
             ids, share, label = texts[i]
-            rate = LEARNING_RATE * (1 - steps / total)
+            rate = LEARNING_RATE * (1 - steps / UPDATES)
             steps += 1
             own = vectors[ids]
             mean = share @ own
