@@ -21,6 +21,11 @@ from metrolens.session import job_dir
 from metrolens.sources.tables import read_table
 
 
+# Target share of tokens by domain in the final mix.  Poor documents are gone by
+# then, so only toxic ones are held down.
+MIX_TARGETS = {"plain": 0.95, "toxic": 0.05}
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose doc_id isn't in ``dropped``; rows without one stay."""
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
@@ -44,8 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mix_domains(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """doc_id, rate and copies of every document that is in the mix."""
-    labelled = mixing.label_domains(read_table(spark, base_dir, "labels"))
-    return mixing.mix_to_targets(docs, labelled, mixing.TARGETS).filter("copies > 0")
+    labelled = read_table(spark, base_dir, "labels").select("doc_id", F.col("toxic").alias("label")).filter("label IN (0, 1)")
+    return mixing.mix_to_targets(docs, labelled, MIX_TARGETS).filter("copies > 0")
 
 
 STAGES = [
