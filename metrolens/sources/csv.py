@@ -1,25 +1,37 @@
 """Tolerant CSV reading.
 
-Files are read as UTF-8 (a leading byte-order mark is dropped by the CSV
-reader).  A file with a line that is not valid UTF-8 is read again, whole,
-as Latin-1.  Only the names of such files reach the driver.  Header names
-are stripped of surrounding blanks.
+Each file is read by its own header, so files may order or choose their
+columns differently.  Files are read as UTF-8 (a leading byte-order mark is
+dropped by the CSV reader).  A file with a line that is not valid UTF-8 is
+read whole as Latin-1.  Header names are stripped of surrounding blanks.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-def undecodable_files(spark: SparkSession, path: str) -> list[str]:
-    """Files under ``path`` with a line that is not valid UTF-8.
 
-    The text source keeps each line's raw bytes, so the check runs on the
-    executors line by line; only the distinct file names come back.
+def alike_files(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """(encoding, file names) for each group of files under ``path`` that share
+    an encoding and a header line, ordered by their first file name.
+
+    The executors scan the files line by line.  One short row per file comes
+    back; files without any line are left out.
     """
-    text = spark.read.text(path).select(F.input_file_name().alias("f"), "value")
-    bad = text.where(~F.is_valid_utf8("value")).select("f").distinct()
-    return [r.f for r in bad.collect()]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        "value", F.monotonically_increasing_id().alias("at"))
+    header = F.min_by(F.xxhash64("value"), F.when(F.col("block") == 0, F.col("at")))
+    files = lines.groupBy("file").agg(header.alias("header"), F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
+    groups = defaultdict(list)
+    for r in sorted(files.collect()):
+        groups["UTF-8" if r.utf8 else "ISO-8859-1", r.header].append(unquote(r.file))
+    return [(encoding, names) for (encoding, _), names in groups.items()]
 
 
 def _strip_header(df: DataFrame) -> DataFrame:
@@ -28,13 +40,9 @@ def _strip_header(df: DataFrame) -> DataFrame:
 
 
 def read_csv_tolerant(spark: SparkSession, path: str) -> DataFrame:
-    """All CSV files under ``path`` as strings, with a ``source_file``
-    column; Latin-1 files decoded as Latin-1."""
-    bad = undecodable_files(spark, path)
-    good = _strip_header(spark.read.option("header", True).option("encoding", "UTF-8").csv(path))
-    good = good.withColumn("source_file", F.input_file_name())
-    if bad:
-        good = good.where(~F.col("source_file").isin(bad))
-        latin = _strip_header(spark.read.option("header", True).option("encoding", "ISO-8859-1").csv(bad))
-        good = good.unionByName(latin.withColumn("source_file", F.input_file_name()), allowMissingColumns=True)
-    return good
+    """All CSV files under ``path`` as strings, with a ``source_file`` column.
+    A column that a file lacks is null in its rows."""
+    parts = [_strip_header(spark.read.option("header", True).option("encoding", encoding).csv(names))
+             .withColumn("source_file", F.input_file_name())
+             for encoding, names in alike_files(spark, path) or [("UTF-8", [path])]]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from metrolens.sources.csv import read_csv_tolerant, undecodable_files
+from metrolens.sources.csv import alike_files, read_csv_tolerant
 
 
 def _write(folder, name, text, encoding):
@@ -15,8 +15,9 @@ def test_bom_padding_and_latin1_fallback(spark):
     # names, one Latin-1 file whose accented letter is not valid UTF-8.
     _write(folder, "a.csv", "﻿ id , name \n1,Alpha Clinic\n2,Beta Care\n", "utf-8")
     _write(folder, "b.csv", " id ,name\n3,Clínica Sur\n", "latin-1")
-    bad = undecodable_files(spark, f"{folder}/*.csv")
-    assert [os.path.basename(f) for f in bad] == ["b.csv"]
+    groups = alike_files(spark, f"{folder}/*.csv")
+    assert [(e, [os.path.basename(f) for f in names]) for e, names in groups] == [
+        ("UTF-8", ["a.csv"]), ("ISO-8859-1", ["b.csv"])]
     df = read_csv_tolerant(spark, f"{folder}/*.csv")
     assert sorted(c for c in df.columns if c != "source_file") == ["id", "name"]
     rows = sorted((r.id, r.name) for r in df.collect())
@@ -27,5 +28,17 @@ def test_all_utf8_reads_once(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     # Made-up rows with a non-ASCII letter that is valid UTF-8.
     _write(folder, "c.csv", "id,name\n1,Zoë\n", "utf-8")
-    assert undecodable_files(spark, f"{folder}/*.csv") == []
+    assert [e for e, _ in alike_files(spark, f"{folder}/*.csv")] == ["UTF-8"]
     assert [r.name for r in read_csv_tolerant(spark, f"{folder}/*.csv").collect()] == ["Zoë"]
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up facility lines whose files order their columns differently.
+    _write(folder, "a.csv", "city,beds\nPune,10\n", "utf-8")
+    _write(folder, "b 1.csv", "beds,city\n20,Delhi\n", "utf-8")
+    _write(folder, "c.csv", "city,ward\nAgra,W1\n", "utf-8")
+    _write(folder, "d.csv", "", "utf-8")
+    df = read_csv_tolerant(spark, f"{folder}/*.csv")
+    assert df.columns == ["city", "beds", "source_file", "ward"]
+    assert {(r.city, r.beds, r.ward) for r in df.collect()} == {("Pune", "10", None), ("Delhi", "20", None), ("Agra", None, "W1")}
