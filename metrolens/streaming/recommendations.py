@@ -2,13 +2,15 @@
 
 Requests are independent of each other (every request is scaled within its
 own city set), so each micro-batch is scored on its own with the batch job's
-plan.  ``foreachBatch`` appends results keyed by request id after an
-anti-join against the log, which makes a replayed micro-batch, or a restart
-from the checkpoint, add nothing twice.
+plan.  The stream's own state drops requests that arrive again.  Each
+micro-batch logs to a folder of its own, and only what that folder lacks, so
+a replay after a restart adds nothing twice and never reads the whole log.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +19,7 @@ from metrolens import config
 from metrolens.operators import requests as rq
 from metrolens.operators import scoring as sc
 from metrolens.plans.scoring import check_requests, score_requests
-from metrolens.sources.sinks import table_exists
+from metrolens.sources.sinks import remove_own_folder, table_exists, write_table
 
 
 def winners_with_drivers(checked: DataFrame) -> DataFrame:
@@ -43,21 +45,20 @@ def run_recommendation_stream(spark: SparkSession, source: str, schema: StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.parquet(source).dropDuplicates(["request_id"])
     log_path, reject_path = f"{out_dir}/log", f"{out_dir}/rejected"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        stage = f"{out_dir}/_batch"
-        checked = check_requests(batch, cities, max_cities)
-        checked.write.mode("overwrite").parquet(stage)
-        checked = session.read.parquet(stage)
-        _append_new(winners_with_drivers(checked), log_path)
-        _append_new(rq.rejected_requests(checked), reject_path)
+        stage = f"{out_dir}/stage-{uuid.uuid4().hex}"
+        arrived = write_table(batch, f"{stage}/arrived")
+        checked = write_table(check_requests(arrived, cities, max_cities), f"{stage}/checked")
+        _append_new(winners_with_drivers(checked), f"{log_path}/batch_id={batch_id}")
+        _append_new(rq.rejected_requests(checked), f"{reject_path}/batch_id={batch_id}")
+        remove_own_folder(batch.sparkSession, stage)
 
     query = (stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.parquet(log_path)
+    return spark.read.parquet(log_path).drop("batch_id")
