@@ -23,7 +23,7 @@ from metrolens.sources.tables import read_table
 
 # Target share of tokens by domain in the final mix.  Poor documents are gone by
 # then, so only toxic ones are held down.
-MIX_TARGETS = {"plain": 0.95, "toxic": 0.05}
+MIX_TARGETS = {"plain": 0.94, "toxic": 0.06}
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
