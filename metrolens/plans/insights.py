@@ -139,7 +139,8 @@ def _pair(t: Tables, source: str | None, target: str | None, cheap_source: bool)
     lo = [F.col("cost_of_living_index").asc(), F.col("city_name")]
     s = _named_or_first(cm, source, lo if cheap_source else hi).select(F.col("city_name").alias("source_city"))
     g = _named_or_first(cm, target, hi if cheap_source else lo).select(F.col("city_name").alias("target_city"))
-    m = sa.salary_matrix(cm)
+    ends = cm.join(s.unionAll(g).toDF("city_name"), "city_name", "left_semi")
+    m = sa.salary_matrix(ends)
     return m.join(s, "source_city").join(g, "target_city")
 
 
