@@ -16,7 +16,7 @@ from metrolens.operators import scoring as sc
 from metrolens.operators import text as tx
 from metrolens.plans import ml as pm
 from metrolens.plans.scoring import check_requests, score_requests
-from metrolens.session import job_dir
+from metrolens.session import job_dir, run_dir
 from metrolens.sources import sinks
 from metrolens.sources.tables import Tables
 
@@ -35,9 +35,9 @@ def prediction_reasoning(spark: SparkSession, base_dir: str, predictions: DataFr
     return tx.prediction_reasoning(predictions, accepted)
 
 
-def log_rows(spark: SparkSession, base_dir: str, created_at: dt.datetime, model_version: str) -> DataFrame:
+def log_rows(spark: SparkSession, base_dir: str, preds: DataFrame, created_at: dt.datetime,
+             model_version: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    preds = pm.predict_city_batch(spark, base_dir)
     reasons = prediction_reasoning(spark, base_dir, preds).select("user_id", "text")
     profiles = t.user_profiles.select("user_id", "persona")
     ids = t.city_master.select(F.col("city_name").alias("predicted_city"), "city_id")
@@ -49,14 +49,27 @@ def log_rows(spark: SparkSession, base_dir: str, created_at: dt.datetime, model_
 
 def append_recommendation_log(spark: SparkSession, base_dir: str, log_path: str,
                               created_at: dt.datetime | None = None,
-                              model_version: str = MODEL_VERSION) -> tuple[int, int, int]:
+                              model_version: str = MODEL_VERSION,
+                              predictions: DataFrame | None = None) -> tuple[int, int, int]:
     """Append one row per prediction to the log at ``log_path``, skipping
-    request ids already logged (first row per id wins within a batch)."""
+    request ids already logged (first row per id wins within a batch).
+    Without ``predictions``, the saved recommender makes them."""
+    if predictions is None:
+        predictions = pm.predicted_cities(spark, base_dir)
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = log_rows(spark, base_dir, created_at, model_version)
+    rows = log_rows(spark, base_dir, predictions, created_at, model_version)
     return sinks.insert_if_absent(spark, rows, log_path, ["request_id"], "request_id")
 
 
+def predict_city_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted city and confidence for every profile the model can read,
+    stored and appended to a fresh recommendation log."""
+    home = run_dir(spark, "predictions")
+    predictions = sinks.write_table(pm.predicted_cities(spark, base_dir), f"{home}/cities")
+    append_recommendation_log(spark, base_dir, f"{home}/log", predictions=predictions)
+    return predictions
+
+
 def recommendation_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions appended to a fresh log; returns the log."""
     path = job_dir(spark, "logs", uuid.uuid4().hex, "recommendations")
