@@ -16,22 +16,26 @@ from metrolens.sources.tables import read_table
 
 # Least weighted Jaccard similarity of two linked texts.
 SIMILARITY = 0.8
-# How often a bucket's unlinked texts elect a new hub.
-ELECTIONS = 2
+# Each time a bucket's texts are compared, about this many times more of them are hubs.
+HUB_GROWTH = 4
+LUCK_STEPS = 1 << 20
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, keys = [], []
+        ids, keys, sizes = [], [], []
         for _, _, data, offsets in text_slices(batch.column("text")):
             raw = data.tobytes()
             ids += [hashlib.md5(raw[a:b]).digest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            keys.append(band_keys(signatures(*shingles(data, offsets), len(offsets) - 1)))
+            owner, hashes, counts = shingles(data, offsets)
+            keys.append(band_keys(signatures(owner, hashes, counts, len(offsets) - 1)))
+            sizes.append(np.bincount(owner, counts, len(offsets) - 1).astype(np.int64))
         flat = pa.array(np.concatenate(keys).ravel() if keys else np.zeros(0, np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(ids, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * BANDS, pa.int32()), flat)],
-            ["doc_id", "text_id", "bands"])
+             pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * BANDS, pa.int32()), flat),
+             pa.array(np.concatenate(sizes) if sizes else np.zeros(0, np.int64))],
+            ["doc_id", "text_id", "bands", "size"])
 
 
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,16 +53,31 @@ def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["hub", "doc_id"]).filter(same)
 
 
-def _linked(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links (hub, doc_id) between each bucket's hub and its members.
+def _with_hubs(members: DataFrame, more: int) -> DataFrame:
+    """Members of the buckets that hold several classes, and whether each is a hub.
 
-    The hub is the member that shares buckets with the most others, so in a
-    group of copies it is the text the others were made from.
+    One hub is the member that shares buckets with the most others, so in a
+    group of copies it is the text the others were made from.  About ``more``
+    others are drawn by doc_id; in a bucket of no more members all are hubs.
     """
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("id"))).alias("top"))
-    hubs = hubs.select(F.bitwise_not("bucket").alias("at"),
-                       (-F.col("top.id")).alias("hub"))
-    pairs = members.withColumn("at", F.bitwise_not("bucket")).join(hubs, "at").filter("doc_id != hub")
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("count"), F.max(F.struct("company", "doc_id"))["doc_id"].alias("top"),
+        F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low != high").select(
+        F.bitwise_not("bucket").alias("at"), "count", "top")
+    luck = F.pmod(F.xxhash64("doc_id"), F.lit(LUCK_STEPS))
+    return members.withColumn("at", F.bitwise_not("bucket")).join(buckets, "at").select(
+        *members.columns, ((F.col("doc_id") == F.col("top")) | (luck * F.col("count") < more * LUCK_STEPS)
+                           | (F.col("count") <= more)).alias("is_hub"))
+
+
+def _linked(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links (hub, doc_id) between each bucket's hubs and its members of other classes."""
+    hubs = members.filter("is_hub").select(F.bitwise_not("bucket").alias("at"), F.col("doc_id").alias("hub"),
+                                           F.col("class_id").alias("hub_class"), F.col("size").alias("hub_size"))
+    pairs = members.withColumn("at", F.bitwise_not("bucket")).join(hubs, "at").filter(
+        "class_id != hub_class AND NOT (is_hub AND doc_id < hub)")
+    # The similarity is at most the ratio of the sizes.
+    pairs = pairs.filter(F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size"))
     pairs = pairs.select("hub", "doc_id").distinct()
     both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
     id_type = members.schema["doc_id"].dataType.simpleString()
@@ -72,6 +91,7 @@ def connected_classes(links: DataFrame) -> DataFrame:
     smallest label among a document's neighbours and then that label's own
     label, so paths halve; the steps end when no label changes.
     """
+    links = links.select("hub", "doc_id")
     edges = stored(links.unionAll(links.select("doc_id", "hub")).toDF("doc_id", "other").distinct(), "links")
     labels = stored(edges.groupBy("doc_id").agg(F.least("doc_id", F.min("other")).alias("class_id")), "labels")
     while True:
@@ -94,6 +114,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that links lead to.  Returns one row per document: doc_id, class_id (the
     smallest doc_id of the class) and kept (whether it is that document).
 
+    Texts that share a bucket are compared until each pair has been, or is in
+    one class already.  So a family of successive edits is one class, also if
+    no text in it resembles all others.
+
     Equal texts share a class and are compared once.  A null text counts as
     empty, and texts without words are all alike.  A text of fewer than five
     words equals only texts of the same words.  Rows that share a doc_id share
@@ -101,29 +125,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(docs.select("doc_id", "text").mapInArrow(
-        _sign, f"doc_id {id_type}, text_id binary, bands array<bigint>"), "signatures")
-    texts = stored(signed.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "texts")
+        _sign, f"doc_id {id_type}, text_id binary, bands array<bigint>, size long"), "signatures")
+    texts = stored(signed.groupBy("text_id").agg(
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("size").alias("size")), "texts")
 
-    placed = texts.filter("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("bucket"))
+    placed = texts.filter("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), "size", F.explode("bands").alias("bucket"))
     crowded = placed.groupBy("bucket").count().filter("count > 1").select(F.bitwise_not("bucket").alias("at"), "count")
-    shared = stored(placed.withColumn("at", F.bitwise_not("bucket")).join(crowded, "at").select("doc_id", "bucket", "count"),
-                    "buckets")
+    shared = stored(placed.withColumn("at", F.bitwise_not("bucket")).join(crowded, "at").select(
+        "doc_id", "size", "bucket", "count"), "buckets")
     company = shared.groupBy("doc_id").agg(F.sum("count").alias("company"))
-    members = stored(shared.select("doc_id", "bucket").join(company, "doc_id"), "members")
+    members = shared.select("doc_id", "size", "bucket").join(company, "doc_id").withColumn("class_id", F.col("doc_id"))
     # A filter of bounded size picks the texts to compare, so the others never
     # are shuffled; the few that slip through meet no partner later.
     crowd = slot_bitmaps(company.select(slot_of(F.xxhash64("doc_id")).alias("slot")))
     wanted = stored(in_filter(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
                               F.xxhash64("doc_id"), crowd), "member-texts")
 
-    links = None
-    for election in range(ELECTIONS):
+    classes, more = None, 0
+    while True:
+        members = stored(_with_hubs(members, more), "members")
+        if classes is not None and members.isEmpty():
+            break
         found = stored(_linked(members, wanted), "found")
-        links = found if links is None else links.unionByName(found)
-        if election + 1 < ELECTIONS:
-            joined = found.select("doc_id").unionAll(found.select("hub")).distinct()
-            members = stored(members.join(joined, "doc_id", "left_anti"), "unlinked")
-    classes = connected_classes(links)
+        # Earlier classes go in as links to their smallest doc_id, which keeps paths short.
+        if classes is None:
+            classes = connected_classes(found)
+        elif not found.isEmpty():
+            classes = connected_classes(found.unionByName(classes.withColumnRenamed("class_id", "hub")))
+        # A hub has met its whole bucket.
+        members = members.filter("NOT is_hub").drop("is_hub", "class_id").join(classes, "doc_id", "left").withColumn(
+            "class_id", F.coalesce("class_id", "doc_id"))
+        more = max(more, 1) * HUB_GROWTH
 
     named = texts.select("text_id", "first_id").join(
         classes.select(F.col("doc_id").alias("first_id"), "class_id"), "first_id", "left").select(
