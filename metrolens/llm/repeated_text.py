@@ -103,7 +103,10 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key = anchor.to_bytes(8, "little", signed=True) + piece
                 rows.append([anchor, ids[i], tags[i], begin, windows, piece])
                 seen = earliest.setdefault(key, len(rows) - 1)
-                if seen != len(rows) - 1:
+                if seen != len(rows) - 1 and rows[seen][1:4] == rows[-1][1:4]:
+                    # The same place of the same text, from another row.
+                    rows.pop()
+                elif seen != len(rows) - 1:
                     later = len(rows) - 1
                     if (ids[i], tags[i], begin) < tuple(rows[seen][1:4]):
                         earliest[key], later = later, seen
@@ -174,6 +177,8 @@ def _compare_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                         waiting, size = [], 0
                 current, group = anchor, {}
             other = group.get(piece)
+            if place == other:
+                continue
             if other is None or place < other:
                 group[piece], place = place, other
             if place:
@@ -229,7 +234,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     repeated = spark.sparkContext.broadcast(collected_filter(slot_bitmaps(
         often.select(slot_of(F.bitwise_not("key")).alias("slot")))))
     marked = known.mapInArrow(_anchor_finder(repeated), schema).withColumn("key", F.bitwise_not("anchor")).drop("anchor").join(
-        often, "key").groupBy("doc_id", "tag").agg(F.collect_list(F.struct(
+        often, "key").groupBy("doc_id", "tag").agg(F.collect_set(F.struct(
             "begin", "windows", F.bitwise_not("key").alias("anchor"), "whole", "alone")).alias("runs"))
     pieces = texts.join(marked, ["doc_id", "tag"], "left").select("doc_id", "tag", "text", "runs").mapInArrow(
         _cut_pieces, f"anchor long, doc_id {id_type}, tag long, begin int, windows int, piece binary")
