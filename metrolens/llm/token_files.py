@@ -3,8 +3,8 @@
 A file set is a folder of Parquet files, so writes are atomic and any store
 that Spark knows will do.  Each row is one frame of ``range_coder``: the
 documents in it in ascending doc_id order, the number of ids of each, the counts
-of all ids, and the coded blocks with a CRC-32 each.  A document can go on from
-one frame into the next.
+of all ids, and the coded blocks with a CRC-32 each.  Only a document that is
+longer than a frame goes on into the next one.
 """
 
 from __future__ import annotations
@@ -87,19 +87,17 @@ class _Frames:
 
     def add(self, doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
         while self.size + len(ids) > FRAME_IDS:
-            room = FRAME_IDS - self.size
             ends = np.cumsum(lengths)
-            inside = int(np.searchsorted(ends, room, "left"))  # the document that fills the frame
-            left = int(ends[inside]) - room
-            own = lengths[:inside + 1].copy()
-            own[-1] -= left
-            self._take(doc_ids[:inside + 1], ids[:room], own)
-            yield self.row(left > 0)
-            ids = ids[room:]
-            keep = inside if left else inside + 1
-            doc_ids, lengths = doc_ids[keep:], lengths[keep:].copy()
-            if left:
-                lengths[0] = left
+            whole = int(np.searchsorted(ends, FRAME_IDS - self.size, "right"))
+            if whole or self.size:
+                cut = int(ends[whole - 1]) if whole else 0
+                self._take(doc_ids[:whole], ids[:cut], lengths[:whole])
+                yield self.row(False)
+                doc_ids, ids, lengths = doc_ids[whole:], ids[cut:], lengths[whole:]
+            else:  # a document that no frame can hold
+                self._take(doc_ids[:1], ids[:FRAME_IDS], np.array([FRAME_IDS]))
+                yield self.row(True)
+                ids, lengths = ids[FRAME_IDS:], np.concatenate([lengths[:1] - FRAME_IDS, lengths[1:]])
         self._take(doc_ids, ids, lengths)
 
     def _take(self, doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
@@ -190,16 +188,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.Array.from_buffers(pa.large_binary(), number, buffers).cast(pa.binary()), pa.array(whole)],
                     ["part", "frame", "number", "doc_id", "start", "ids", "whole"])
 
-    pieces = frames.mapInArrow(documents, f"part int, frame int, number long, doc_id {id_type}, start long, ids binary, whole boolean")
-    # Only documents that cross frames have pieces to put together.
+    # Only frames that share a document have pieces to put together.
+    piece = f"part int, frame int, number long, doc_id {id_type}, start long, ids binary, whole boolean"
+    pieces = frames.filter("begun OR open").mapInArrow(documents, piece)
     joined = pieces.filter("NOT whole").groupBy("part", "number").agg(
         F.first("doc_id").alias("doc_id"), F.min("start").alias("start"),
         F.array_sort(F.collect_list(F.struct("frame", "ids"))).alias("pieces")).select(
         "part", "doc_id", "start", F.expr("aggregate(pieces, X'', (all, piece) -> all || piece.ids)").alias("ids"))
+    whole = frames.mapInArrow(documents, piece).filter("whole").select("part", "doc_id", "start", "ids")
     # One row per part: its first id, counted over all parts.
     totals = frames.groupBy("part").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, b) -> a + b)")).alias("n")).select(
         "part", F.expr("sum(n) OVER (ORDER BY part) - n").alias("before"))
-    return pieces.filter("whole").select("part", "doc_id", "start", "ids").unionByName(joined).join(totals, "part").select(
+    return whole.unionByName(joined).join(totals, "part").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "ids")
 
 
