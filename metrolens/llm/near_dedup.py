@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.llm.bagminhash import BANDS, band_keys, overlap, shingles, signatures
@@ -16,9 +17,13 @@ from metrolens.sources.tables import read_table
 
 # Least weighted Jaccard similarity of two linked texts.
 SIMILARITY = 0.8
-# Each time a bucket's texts are compared, about this many times more of them are hubs.
-HUB_GROWTH = 4
-LUCK_STEPS = 1 << 20
+# Least share of the shingles of two linked texts, counted together, that both have.
+OVERLAP = SIMILARITY / (1 + SIMILARITY)
+SLACK = 1e-6  # for rounding
+# Shingle frequencies are kept for so many hash slots (4 bytes each), whatever the size of the corpus.
+FREQUENCY_SLOTS = 1 << 22
+# Texts are told apart by size in steps of this ratio when their shingles are matched.
+SIZE_STEP = 1.02
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,37 +58,110 @@ def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["hub", "doc_id"]).filter(same)
 
 
-def _with_hubs(members: DataFrame, more: int) -> DataFrame:
-    """Members of the buckets that hold several classes, and whether each is a hub.
-
-    One hub is the member that shares buckets with the most others, so in a
-    group of copies it is the text the others were made from.  About ``more``
-    others are drawn by doc_id; in a bucket of no more members all are hubs.
-    """
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.max(F.struct("company", "doc_id"))["doc_id"].alias("top"),
-        F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low != high").select(
-        F.bitwise_not("bucket").alias("at"), "count", "top")
-    luck = F.pmod(F.xxhash64("doc_id"), F.lit(LUCK_STEPS))
-    return members.withColumn("at", F.bitwise_not("bucket")).join(buckets, "at").select(
-        *members.columns, ((F.col("doc_id") == F.col("top")) | (luck * F.col("count") < more * LUCK_STEPS)
-                           | (F.col("count") <= more)).alias("is_hub"))
-
-
-def _linked(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links (hub, doc_id) between each bucket's hubs and its members of other classes."""
-    hubs = members.filter("is_hub").select(F.bitwise_not("bucket").alias("at"), F.col("doc_id").alias("hub"),
-                                           F.col("class_id").alias("hub_class"), F.col("size").alias("hub_size"))
-    pairs = members.withColumn("at", F.bitwise_not("bucket")).join(hubs, "at").filter(
-        "class_id != hub_class AND NOT (is_hub AND doc_id < hub)")
-    # The similarity is at most the ratio of the sizes.
-    pairs = pairs.filter(F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size"))
-    pairs = pairs.select("hub", "doc_id").distinct()
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (hub, doc_id) whose texts are similar enough."""
+    id_type = pairs.schema["doc_id"].dataType.simpleString()
     both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
-    id_type = members.schema["doc_id"].dataType.simpleString()
     return both.select("hub", "doc_id", "hub_text", "text").mapInArrow(_similar, f"hub {id_type}, doc_id {id_type}")
 
 
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """Members and the hub of their bucket: the one that shares buckets with the
+    most others.  In a group of copies that is the text the others were made from."""
+    buckets = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id", "size")).alias("top")).select(
+        F.bitwise_not("bucket").alias("at"), F.col("top.doc_id").alias("hub"), F.col("top.size").alias("hub_size"))
+    return members.withColumn("at", F.bitwise_not("bucket")).join(buckets, "at").drop("at").filter("doc_id != hub")
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes."""
+    several = members.groupBy("bucket").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low != high")
+    return members.withColumn("at", F.bitwise_not("bucket")).join(
+        several.select(F.bitwise_not("bucket").alias("at")), "at", "left_semi").drop("at")
+
+
+def _shingle_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many distinct shingles of all texts fall into each hash slot."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FREQUENCY_SLOTS, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column("text")):
+                np.add.at(total, (shingles(data, offsets)[1] % FREQUENCY_SLOTS).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.least(F.sum("n"), F.lit(2 ** 32 - 1)).alias("n"))
+    found = sums.toArrow()
+    out = np.zeros(FREQUENCY_SLOTS, np.uint32)
+    out[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text, as many as can be missing from a similar one.
+
+    Shingles are taken in one order for all texts, rare ones first.  ``before``
+    counts a text's shingles that come earlier.  Let s be the first that two
+    texts share.  What comes before s in either text is missing from the other.
+    So both texts have at most size - before shingles in common.
+    """
+    frequency = _shingle_frequencies(texts)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in text_slices(batch.column("text")):
+                owner, hashes, counts = shingles(data, offsets)
+                often = frequency[(hashes % FREQUENCY_SLOTS).astype(np.int64)]
+                order = np.lexsort((hashes, often, owner))
+                owner, hashes, counts, often = owner[order], hashes[order], counts[order], often[order]
+                sizes = np.bincount(owner, counts, len(offsets) - 1).astype(np.int64)
+                before = np.cumsum(counts) - counts
+                before -= (np.cumsum(sizes) - sizes)[owner]
+                keep = np.flatnonzero((before <= (1 - SIMILARITY) * sizes[owner] + SLACK) & (often > 1))
+                rows = pa.array(owner[keep] + first)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[keep].view(np.int64)), batch.column("doc_id").take(rows), batch.column("class_id").take(rows),
+                     pa.array(sizes[owner[keep]]), pa.array(before[keep])], ["shingle", "doc_id", "class_id", "size", "before"])
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(pick, f"shingle long, doc_id {id_type}, class_id {id_type}, size long, before long")
+
+
+def _pairs_across_classes(texts: DataFrame) -> DataFrame:
+    """All pairs (hub, doc_id) of different classes that may be similar enough.
+
+    Every such pair has its first common shingle among the rare ones of both
+    texts.  The smaller text is filed under that shingle and its own size, the
+    larger one under all sizes that its ``before`` still allows.
+    """
+    rare = stored(_rare_shingles(texts), "rare-shingles")
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    smaller = rare.filter(F.col("before") <= (1 - 2 * OVERLAP) * F.col("size") + SLACK).withColumn("step", step(F.col("size")))
+    most = F.least(F.col("size"), (F.col("size") - F.col("before")) / OVERLAP - F.col("size") + SLACK)
+    least = SIMILARITY * F.col("size") - SLACK
+    larger = rare.filter(most >= least).withColumn("step", F.explode(F.sequence(step(least), step(most))))
+    both = stored(smaller.withColumn("small", F.lit(True)).unionByName(larger.withColumn("small", F.lit(False))).withColumn(
+        "key", F.xxhash64("shingle", "step")), "filed-shingles")
+    # Texts of the largest class under a key needn't meet each other.
+    main = both.groupBy("key", "class_id").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes")).filter("classes > 1")
+    both = stored(both.join(main.select("key", "main"), "key").withColumn("main", F.col("class_id") == F.col("main")), "contested-shingles")
+    small = both.filter("small").select(F.bitwise_not("key").alias("at"), *(F.col(c).alias(f"hub_{c}") for c in ("class_id", "size", "before", "main")),
+                                        F.col("doc_id").alias("hub"))
+    large = both.filter("NOT small").withColumn("at", F.bitwise_not("key"))
+    alike = OVERLAP * (F.col("size") + F.col("hub_size")) - SLACK
+    fits = (F.col("class_id") != F.col("hub_class_id")) & (F.col("hub_size") <= F.col("size")) & (
+        F.col("size") - F.col("before") >= alike) & (F.col("hub_size") - F.col("hub_before") >= alike)
+    pairs = large.filter("NOT main").join(small, "at").filter(fits).select("hub", "doc_id").unionAll(
+        large.filter("main").join(small.filter("NOT hub_main"), "at").filter(fits).select("hub", "doc_id"))
+    return pairs.select(F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("doc_id")).distinct()
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """(doc_id, class_id) for every document in ``links`` (hub, doc_id).
 
@@ -114,9 +192,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that links lead to.  Returns one row per document: doc_id, class_id (the
     smallest doc_id of the class) and kept (whether it is that document).
 
-    Texts that share a bucket are compared until each pair has been, or is in
-    one class already.  So a family of successive edits is one class, also if
-    no text in it resembles all others.
+    Texts that share a bucket are compared with its hub first.  Those that are
+    not in one class then are matched by their rare shingles, which leaves out no
+    similar pair.  So a family of successive edits is one class, also if no text
+    in it resembles all others.
 
     Equal texts share a class and are compared once.  A null text counts as
     empty, and texts without words are all alike.  A text of fewer than five
@@ -134,28 +213,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stored(placed.withColumn("at", F.bitwise_not("bucket")).join(crowded, "at").select(
         "doc_id", "size", "bucket", "count"), "buckets")
     company = shared.groupBy("doc_id").agg(F.sum("count").alias("company"))
-    members = shared.select("doc_id", "size", "bucket").join(company, "doc_id").withColumn("class_id", F.col("doc_id"))
+    members = stored(_with_hubs(shared.select("doc_id", "size", "bucket").join(company, "doc_id")), "members")
     # A filter of bounded size picks the texts to compare, so the others never
     # are shuffled; the few that slip through meet no partner later.
     crowd = slot_bitmaps(company.select(slot_of(F.xxhash64("doc_id")).alias("slot")))
     wanted = stored(in_filter(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
                               F.xxhash64("doc_id"), crowd), "member-texts")
 
-    classes, more = None, 0
-    while True:
-        members = stored(_with_hubs(members, more), "members")
-        if classes is not None and members.isEmpty():
-            break
-        found = stored(_linked(members, wanted), "found")
+    # First every text meets the hubs of its buckets, which links most copies.
+    near = members.filter(F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size") - SLACK)
+    found = stored(_verified(near.select("hub", "doc_id").distinct(), wanted), "found")
+    classes = connected_classes(found)
+
+    # Then the others of a bucket that aren't in one class yet.
+    left = _contested(members.select("doc_id", "bucket").join(classes, "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id"))).select("doc_id", "class_id").distinct()
+    more = stored(_verified(_pairs_across_classes(stored(wanted.join(left, "doc_id"), "contested-texts")), wanted), "found")
+    if not more.isEmpty():
         # Earlier classes go in as links to their smallest doc_id, which keeps paths short.
-        if classes is None:
-            classes = connected_classes(found)
-        elif not found.isEmpty():
-            classes = connected_classes(found.unionByName(classes.withColumnRenamed("class_id", "hub")))
-        # A hub has met its whole bucket.
-        members = members.filter("NOT is_hub").drop("is_hub", "class_id").join(classes, "doc_id", "left").withColumn(
-            "class_id", F.coalesce("class_id", "doc_id"))
-        more = max(more, 1) * HUB_GROWTH
+        classes = connected_classes(more.unionByName(classes.withColumnRenamed("class_id", "hub")))
 
     named = texts.select("text_id", "first_id").join(
         classes.select(F.col("doc_id").alias("first_id"), "class_id"), "first_id", "left").select(
