@@ -71,19 +71,29 @@ def _rates(steps: list[tuple[float, list[float]]]) -> Column:
         "aggregate(zip_with(posterior, step.g, (p, s) -> p * s), 0D, (a, b) -> a + b)), 'before', rate.now))")
 
 
-def fit_rates(cells: DataFrame, weights: list[float]) -> DataFrame:
+def held_down(targets: np.ndarray, present: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Targets of at most ``most`` times the present shares; what that frees goes to the other domains."""
+    limits = most * present
+    low = np.minimum(targets, limits)
+    free = np.where(targets <= limits, targets, 0)
+    return low + free / free.sum() * (targets.sum() - low.sum()) if free.sum() else targets
+
+
+def fit_rates(cells: DataFrame, targets: list[float], most: list[float]) -> DataFrame:
     """posterior and rate for ``cells`` (posterior, tokens).
 
     Each iteration is one Spark aggregation over the cells.  It works out the
     current rates from the steps so far, so nothing is kept between iterations.
     The descent has momentum, which starts anew whenever the distance grows.
     """
-    k = len(weights)
+    k = len(targets)
     share = [F.get("posterior", F.lit(i)) / STEPS for i in range(k)]
     mass = cells.agg(*[F.coalesce(F.sum(F.col("tokens") * a * b), F.lit(0.0)) for a in share for b in share],
                      F.coalesce(F.sum("tokens"), F.lit(0))).first()
     total = float(mass[k * k]) or 1.0
     curvature = np.array(mass[:k * k], float).reshape(k, k) / total
+    # The posteriors of a document add up to 1, so each row adds up to a domain's share.
+    weights = held_down(np.array(targets), curvature.sum(axis=1), np.array(most))
     scale = np.linalg.inv(curvature + max(DAMPING * float(np.trace(curvature)), 1e-9) * np.eye(k))
     steps: list[tuple[float, list[float]]] = []
     age, last = 0, np.inf
@@ -92,7 +102,7 @@ def fit_rates(cells: DataFrame, weights: list[float]) -> DataFrame:
             *[F.coalesce(F.sum(F.col(f"rate.{at}") * F.col("tokens") * s), F.lit(0.0))
               for at in ("now", "before") for s in share]).first()
         now, before = np.array(sums, float).reshape(2, k) / total
-        gap = now - np.array(weights)
+        gap = now - weights
         if np.abs(gap).max() < TOLERANCE:
             break
         distance = float(gap @ scale @ gap)
@@ -103,22 +113,26 @@ def fit_rates(cells: DataFrame, weights: list[float]) -> DataFrame:
     return cells.select("posterior", _rates(steps)["now"].alias("rate"))
 
 
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
+                   most: dict[str, float] | None = None) -> DataFrame:
     """Rate and copies of every document in a mix with the target token shares.
 
-    ``labelled`` has doc_id and label (a number into ``targets``).  Returns one
+    ``labelled`` has doc_id and label (a number into ``targets``).  ``most`` can
+    limit a domain to so many times its present share, which holds an unwanted
+    domain down also where it is rarer than its target.  Returns one
     row per document: doc_id, tokens, one expected share per domain, rate and
     copies.  copies is the rate rounded up or down at random by doc_id, so
     that the mean is the rate; 0 leaves the document out.
 
     The total number of tokens stays as it is.  A target that the corpus has no
     tokens for is approached as far as nonnegative rates allow.  A null text
-    counts as empty.  An empty table gives an empty result.
+    counts as empty.  An empty table gives an empty result.  Repeated rows each
+    count, and rows with the same doc_id are rounded alike.
     """
     scored = stored(domain_posteriors(docs, labelled, len(targets)), "posteriors")
     cells = stored(scored.groupBy("posterior").agg(F.sum("tokens").alias("tokens")).coalesce(1), "posterior-cells")
     # The table of rates is bounded by the number of different posteriors.
-    rates = F.broadcast(fit_rates(cells, list(targets.values())))
+    rates = F.broadcast(fit_rates(cells, list(targets.values()), [(most or {}).get(name, np.inf) for name in targets]))
     luck = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return scored.join(rates, "posterior").select(
         "doc_id", "tokens", *[(F.get("posterior", F.lit(i)) / STEPS).alias(name) for i, name in enumerate(targets)],
