@@ -68,6 +68,19 @@ LAYOUT_TOTALS = {
     "sex_split": (None, None),  # births male + female, deaths male + female
 }
 
+# Columns of a yearly births and deaths file, by layout.  A file has the layout
+# whose columns its header names.
+LAYOUT_COLUMNS = {
+    "municipal_split": ["city", "year", "births_male", "births_female", "total_births", "municipal_births",
+                        "deaths_male", "deaths_female", "total_deaths", "municipal_deaths"],
+    "registration": ["city", "year", "births_reported", "births_registered", "deaths_reported", "deaths_registered"],
+    "component_deaths": ["city", "year", "total_births", "deaths_male", "deaths_female", "deaths_others", "total_deaths"],
+    "sex_split": ["city", "year", "births_male", "births_female", "deaths_male", "deaths_female", "infant_deaths", "partial_year"],
+    "rates_given": ["city", "year", "births_male", "births_female", "total_births", "deaths_male", "deaths_female",
+                    "total_deaths", "infant_deaths", "crude_death_rate", "crude_birth_rate_per_1000",
+                    "crude_death_rate_per_1000", "data_source"],
+}
+
 # Facility rules per layout: the public-ownership test on the trimmed,
 # lowercased type; the bed-data rule; provenance and confidence.
 FACILITY_PUBLIC_CONTAINS = {"municipal_split": ["municipal"]}
@@ -115,6 +128,7 @@ REPORT_FIRST_DATA_LINE = 5
 REPORT_LAST_DATA_LINE = 52
 REPORT_CELLS = 16
 REPORT_HEADER_MARK = "SR"
+REPORT_HEADER_NAMES = ["department", "subject"]  # after the mark
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 # Report subjects picked by the report vitals summary, with output columns.

@@ -8,11 +8,14 @@ into one sorted array per city, joined on the city key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens import config
 from metrolens.functions import clean_flag, nan_to_null, norm_key, safe_div, strip_ws, trunc_long
+from metrolens.operators.reports import report_vitals_summary
 
 COUNT_COLUMNS = [
     "births_male", "births_female", "total_births", "municipal_births", "births_reported",
@@ -23,11 +26,10 @@ RATE_COLUMNS = ["crude_death_rate", "crude_birth_rate_per_1000", "crude_death_ra
 
 
 def parse_year(c: Column) -> Column:
-    """Year typed as text (' 2011', '2011.0') as an integer; null if it does
-    not read as a number."""
+    """Year typed as text (' 2011', '2011.0') as an integer; null if it is no
+    whole number."""
     text = strip_ws(c)
-    # A cast alone would also read a type suffix, as in 7f.
-    return F.when(text.rlike(r"^[+-]?[0-9.]+$"), trunc_long(text.try_cast("double")).cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), trunc_long(text.try_cast("double")).try_cast("int"))
 
 
 def canonical_city(df: DataFrame, cities: DataFrame, raw_col: str, out_col: str = "city_name") -> DataFrame:
@@ -117,14 +119,23 @@ def conform_vitals(vitals: DataFrame, cities: DataFrame) -> DataFrame:
             .withColumn("data_source", F.coalesce(F.col("data_source"), F.lit("real"))))
 
 
-def vital_rejects(conformed: DataFrame) -> DataFrame:
+def vital_rejects(conformed: DataFrame, keys: Sequence[str] = ("row_id", "source_file", "line_no")) -> DataFrame:
     """Rows whose city matches no known city or whose year is not a number."""
     return conformed.where(F.col("city_name").isNull() | F.col("year").isNull()).select(
-        "row_id", "source_file", "line_no",
+        *keys,
         F.array_compact(F.array(F.when(F.col("city_name").isNull(), F.lit("unknown_city")),
                                 F.when(F.col("year").isNull(), F.lit("bad_year")))).alias("reasons"))
 
 
+def reported_infant_deaths(parsed: DataFrame, lines: DataFrame, cities: DataFrame) -> DataFrame:
+    """city_name, year and infant_deaths from the departmental reports that have
+    such a line; of several reports for a city and year, the smallest file path counts."""
+    has_line = parsed.where(F.col("subject") == "Infant deaths").select("file_path").distinct()
+    found = report_vitals_summary(parsed, lines).join(has_line, "file_path", "left_semi")
+    return canonical_city(found, cities, "city").where("city_name IS NOT NULL").groupBy("city_name", "year").agg(
+        F.min_by("infant_deaths", "file_path").alias("infant_deaths"))
+
+
 def health_summary(vitals: DataFrame, anchors: DataFrame, cities: DataFrame) -> DataFrame:
     """The conformed city-year health table: one row per parsed vital row
     with population estimate, rates per 1,000 and death-birth ratio.  Rows

@@ -669,12 +669,8 @@ def patch_infant_mortality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Health rows with infant deaths taken from the matching report (the
     smallest file path among reports with an infant-death line)."""
     t = Tables(spark, base_dir)
-    parsed = rp.parse_reports(t.report_lines)
-    has_line = parsed.where(F.col("subject") == "Infant deaths").select("file_path").distinct()
-    rv = _report_by_city(t).join(has_line, "file_path", "left_semi")
-    w = Window.partitionBy("city_name", "year").orderBy("file_path")
-    patch = (rv.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-             .select("city_name", "year", F.col("infant_deaths").alias("_patch")))
+    patch = he.reported_infant_deaths(rp.parse_reports(t.report_lines), t.report_lines, t.city_master).withColumnRenamed(
+        "infant_deaths", "_patch")
     h = health_table(t).join(patch, ["city_name", "year"], "left")
     return h.select("row_id", "city_name", "year",
                     F.coalesce("_patch", "infant_deaths").alias("infant_deaths"),

@@ -1,48 +1,46 @@
 """Tolerant CSV reading.
 
-Each file is read by its own header, so files may order or choose their
-columns differently.  Files are read as UTF-8 (a leading byte-order mark is
-dropped by the CSV reader).  A file with a line that is not valid UTF-8 is
-read whole as Latin-1.  Header names are stripped of surrounding blanks.
+Each line is split on the executors and named by its own file's header, so files
+may order or choose their columns differently, and any number of them can be
+read.  A leading byte-order mark and blanks around header names are dropped.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrolens.functions import strip_ws
+from metrolens.operators.reports import csv_cells
+from metrolens.sources.text_files import read_lines
 
-def alike_files(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """(encoding, file names) for each group of files under ``path`` that share
-    an encoding and a header line, ordered by their first file name.
 
-    The executors scan the files line by line.  One short row per file comes
-    back; files without any line are left out.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        "value", F.monotonically_increasing_id().alias("at"))
-    header = F.min_by(F.xxhash64("value"), F.when(F.col("block") == 0, F.col("at")))
-    files = lines.groupBy("file").agg(header.alias("header"), F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
-    groups = defaultdict(list)
-    for r in sorted(files.collect()):
-        groups["UTF-8" if r.utf8 else "ISO-8859-1", r.header].append(unquote(r.file))
-    return [(encoding, names) for (encoding, _), names in groups.items()]
+def file_headers(lines: DataFrame) -> DataFrame:
+    """file_path and header (the stripped names) of every file in ``lines``."""
+    return lines.filter("line_no = 1").select(
+        "file_path", F.transform(csv_cells(strip_ws("text")), strip_ws).alias("header"))
 
 
-def _strip_header(df: DataFrame) -> DataFrame:
-    return df.withColumnsRenamed({c: c.strip().lstrip("\ufeff").strip() for c in df.columns
-                                  if c != c.strip().lstrip("\ufeff").strip()})
+def headed_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """``lines`` after their file's header, with cells: a map from column name to text.
+
+    ``headers`` is that of `file_headers`, with any other columns; lines of files
+    that it lacks are left out, and so are blank lines.  A blank cell and one that
+    a short line lacks are null.  Cells past the header are dropped.  Of columns
+    with the same name, the first counts.  A cell can't hold a line break.
+    """
+    cells = lines.filter("line_no > 1").filter(strip_ws("text") != "").withColumn("all", csv_cells(F.col("text")))
+    names = F.array_distinct("header")
+    values = F.transform(names, lambda name: F.nullif(F.get("all", F.array_position("header", name).cast("int") - 1), F.lit("")))
+    return cells.join(headers, "file_path").withColumn("cells", F.map_from_arrays(names, values)).drop("all", "text", "header")
 
 
-def read_csv_tolerant(spark: SparkSession, path: str) -> DataFrame:
-    """All CSV files under ``path`` as strings, with a ``source_file`` column.
+def read_csv_tolerant(spark: SparkSession, folder: str) -> DataFrame:
+    """All CSV files below ``folder`` as strings, with a ``source_file`` column.
     A column that a file lacks is null in its rows."""
-    parts = [_strip_header(spark.read.option("header", True).option("encoding", encoding).csv(names))
-             .withColumn("source_file", F.input_file_name())
-             for encoding, names in alike_files(spark, path) or [("UTF-8", [path])]]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    lines = read_lines(spark, folder)
+    headers = file_headers(lines)
+    # One row for each different column name, by its place.
+    names = headers.select(F.posexplode("header")).filter("col != ''").groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col")
+    return headed_cells(lines, headers).select(
+        F.col("file_path").alias("source_file"), *(F.try_element_at("cells", F.lit(r.col)).alias(r.col) for r in names.collect()))
