@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens import config
-from metrolens.functions import indian_grouping, norm_key, round_dp
+from metrolens.functions import indian_grouping, norm_key, round_dp, safe_div
 
 
 def equivalent(salary: Column, source_index: Column, target_index: Column) -> Column:
-    """``salary * (target / source)`` rounded to 2 dp."""
-    return round_dp(salary * (target_index / source_index), 2)
+    """``salary * (target / source)`` rounded to 2 dp; null if the source index is 0."""
+    return round_dp(salary * safe_div(target_index, source_index), 2)
 
 
 def _index_lookup(cities: DataFrame, prefix: str) -> DataFrame:

@@ -34,13 +34,13 @@ def canonical_pollutant(raw: Column) -> Column:
 
 def local_date(ts_text: Column) -> Column:
     """The local calendar date: the first ten characters of the offset
-    timestamp text (not the UTC date)."""
-    return F.to_date(F.substring(ts_text, 1, 10), "yyyy-MM-dd")
+    timestamp text (not the UTC date); null if they are no date."""
+    return F.try_to_date(F.substring(ts_text, 1, 10), "yyyy-MM-dd")
 
 
 def utc_instant(ts_text: Column) -> Column:
-    """The instant an offset timestamp text denotes."""
-    return F.to_timestamp(ts_text, LOCAL_TS_FORMAT)
+    """The instant an offset timestamp text denotes; null if it doesn't parse."""
+    return F.try_to_timestamp(ts_text, F.lit(LOCAL_TS_FORMAT))
 
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -87,15 +87,19 @@ def station_cities(stations: DataFrame, cities: DataFrame) -> DataFrame:
     (bounds inclusive).
 
     A range join made an equi-join: each city box is listed under every
-    whole-degree latitude cell it touches, a station under its own cell, and
-    the join on the cell is followed by the exact box test.  Work grows with
-    stations times the few boxes per cell, never stations times cities.
+    one-degree cell it touches, a station under its own cell, and the join on the
+    cell is followed by the exact box test.  So a station meets only the boxes
+    near it.
     """
-    boxes = cities.select("city_name", "min_lat", "max_lat", "min_lon", "max_lon").withColumn(
-        "cell", F.explode(F.sequence(F.floor("min_lat").cast("int"), F.floor("max_lat").cast("int"))))
-    st = stations.select("location_id", "latitude", "longitude",
-                         F.floor("latitude").cast("int").alias("cell"))
-    j = st.join(boxes, "cell")
+    def cell(column: str) -> Column:
+        return F.floor(column).cast("int")
+
+    boxes = cities.select("city_name", "min_lat", "max_lat", "min_lon", "max_lon").filter(
+        "min_lat <= max_lat AND min_lon <= max_lon").withColumn(
+        "lat_cell", F.explode(F.sequence(cell("min_lat"), cell("max_lat")))).withColumn(
+        "lon_cell", F.explode(F.sequence(cell("min_lon"), cell("max_lon"))))
+    st = stations.select("location_id", "latitude", "longitude", cell("latitude").alias("lat_cell"), cell("longitude").alias("lon_cell"))
+    j = st.join(boxes, ["lat_cell", "lon_cell"])
     inside = (F.col("latitude").between(F.col("min_lat"), F.col("max_lat"))
               & F.col("longitude").between(F.col("min_lon"), F.col("max_lon")))
     return j.where(inside).select("location_id", "city_name")
@@ -115,30 +119,44 @@ def date_window_filter(readings: DataFrame, as_of: dt.date, days: int) -> DataFr
                           & (d >= F.lit(first)) & (d <= F.lit(as_of)))
 
 
+def unreadable_times(readings: DataFrame) -> DataFrame:
+    """Readings whose local time text has no calendar date or denotes no instant."""
+    time = F.col("datetime_local")
+    return readings.where(local_date(time).isNull() | utc_instant(time).isNull())
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
-    """Canonical pollutant, non-null and non-NaN value, exact repeats once."""
+    """Canonical pollutant, non-null and non-NaN value, a local date, exact repeats once."""
     kept = readings.where(canonical_pollutant(F.col("parameter")).isNotNull()
-                          & F.col("value").isNotNull() & ~F.isnan("value"))
+                          & F.col("value").isNotNull() & ~F.isnan("value") & local_date(F.col("datetime_local")).isNotNull())
     cols = ["location_id", "sensor_id", "parameter", "value", "unit", "datetime_local", "fetched_at"]
     return kept.select(*cols).dropDuplicates(cols)
 
 
-def station_day_sums(readings: DataFrame) -> DataFrame:
-    """Sum and count of values per station, local date and pollutant."""
+def station_day_sums(readings: DataFrame, *others: str) -> DataFrame:
+    """Sum and count of values per station, local date, pollutant and ``others``."""
     return (readings.groupBy("location_id", local_date(F.col("datetime_local")).alias("measure_date"),
-                             canonical_pollutant(F.col("parameter")).alias("pollutant"))
+                             canonical_pollutant(F.col("parameter")).alias("pollutant"), *others)
             .agg(F.sum("value").alias("s"), F.count(F.lit(1)).alias("n")))
 
 
+def city_day_sums(sums: DataFrame, assignment: DataFrame, *others: str) -> DataFrame:
+    """Sum and count per city, day and ``others``, as columns ``<pollutant>_s`` and ``<pollutant>_n``."""
+    hits = {p: F.col("pollutant") == p for p in config.POLLUTANTS}
+    return sums.join(assignment, "location_id").groupBy("city_name", "measure_date", *others).agg(
+        *(F.sum(F.when(hit, F.col("s"))).alias(f"{p}_s") for p, hit in hits.items()),
+        *(F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).alias(f"{p}_n") for p, hit in hits.items()))
+
+
+def pollutant_means() -> list[Column]:
+    """The mean of each pollutant from its sum and count; null without a reading."""
+    return [F.when(F.col(f"{p}_n") > 0, F.col(f"{p}_s") / F.col(f"{p}_n")).alias(p) for p in config.POLLUTANTS]
+
+
 def city_daily_means(sums: DataFrame, assignment: DataFrame) -> DataFrame:
     """Daily mean per city and pollutant from station sums (null when the
     city has no reading of that pollutant that day)."""
-    j = sums.join(assignment, "location_id")
-    aggs = []
-    for p in config.POLLUTANTS:
-        hit = F.col("pollutant") == p
-        aggs.append((F.sum(F.when(hit, F.col("s"))) / F.sum(F.when(hit, F.col("n")))).alias(p))
-    return j.groupBy("city_name", "measure_date").agg(*aggs)
+    return city_day_sums(sums, assignment).select("city_name", "measure_date", *pollutant_means())
 
 
 def sensor_daily(readings: DataFrame, stations: DataFrame, cities: DataFrame,

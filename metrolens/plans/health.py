@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens import config
-from metrolens.functions import norm_key, round_dp
+from metrolens.functions import norm_key
 from metrolens.operators import facilities as fa
 from metrolens.operators import health as he
 from metrolens.operators import reports as rp
@@ -287,7 +287,7 @@ CITY_MASTER_BUILD_SQL = f"""
 WITH d AS ({PER_LAKH_DENSITY_SQL}), l AS ({LATEST_COMPLETE_YEAR_SQL})
 SELECT c.* REPLACE (
          d.hospital_beds_per_lakh AS hospital_beds_per_lakh, d.health_centres_per_lakh AS health_centres_per_lakh,
-         CASE WHEN l.crude_death_rate_per_1000 IS NOT NULL THEN {py_round("l.crude_death_rate_per_1000", 1)}
+         CASE WHEN l.crude_death_rate_per_1000 IS NOT NULL THEN round(l.crude_death_rate_per_1000, 1)
               ELSE c.crude_death_rate END AS crude_death_rate)
 FROM city_master c LEFT JOIN d ON d.city_name = c.city_name LEFT JOIN l ON l.city_name = c.city_name
 """
@@ -553,7 +553,7 @@ def rebuild_city_master(t: Tables) -> DataFrame:
     complete year's rate per 1,000, 1 dp, else the stored value)."""
     dens = fa.per_lakh_density(t.city_master, t.facilities, t.population_anchors)
     latest = he.latest_rows(he.complete_periods(health_table(t)), 1).select(
-        "city_name", round_dp(F.col("crude_death_rate_per_1000"), 1).alias("_rate"))
+        "city_name", F.round("crude_death_rate_per_1000", 1).alias("_rate"))
     cm = t.city_master
     j = cm.join(dens.select("city_name", F.col("hospital_beds_per_lakh").alias("_beds"),
                            F.col("health_centres_per_lakh").alias("_centres")), "city_name", "left") \

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from metrolens import config
 from metrolens.operators import sensors as se
 from metrolens.session import run_dir
-from metrolens.sources.sinks import write_table
+from metrolens.sources.day_table import merge_days, read_days
+from metrolens.sources.sinks import table_exists, write_table
 from metrolens.sources.tables import Tables
 
 # DuckDB check of station_city_assign.
@@ -131,3 +134,34 @@ def standardise_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def calendar_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.calendar_keys(Tables(spark, base_dir).air_readings)
+
+
+def unreadable_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return se.unreadable_times(Tables(spark, base_dir).air_readings)
+
+
+def air_quality_upkeep(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored daily air quality table up to date and return it.
+
+    A load is all readings fetched on one UTC date.  Loads come oldest first, so
+    only readings after the newest load in ``<out_dir>/loads`` are read (all of
+    them for a new folder, the default).  Loads that wait together are added in
+    one go, each under its own date.  ``<out_dir>/days`` keeps sums and counts, and
+    only dates with new readings are rewritten.
+    """
+    out_dir = out_dir or run_dir(spark, "air-quality")
+    t = Tables(spark, base_dir)
+    readings = t.air_readings
+    done = f"{out_dir}/loads"
+    newest = spark.read.parquet(done).agg(F.max("load")).first()[0] if table_exists(spark, done) else None
+    if newest:
+        readings = readings.where(F.col("fetched_at") >= F.lit(dt.datetime.combine(newest + dt.timedelta(days=1), dt.time())))
+    counted = se.clean_readings(readings).withColumn("load", F.to_date("fetched_at"))
+    fresh = write_table(se.city_day_sums(se.station_day_sums(counted, "load"), se.station_cities(t.stations, t.city_master), "load"),
+                        run_dir(spark, "air-quality-load"))
+    merge_days(fresh, f"{out_dir}/days")
+    readings.select(F.to_date("fetched_at").alias("load")).distinct().write.mode("append").parquet(done)
+    counts = [F.col(f"{p}_n") for p in config.POLLUTANTS]
+    return read_days(spark, f"{out_dir}/days", fresh).select(
+        "city_name", "measure_date", *se.pollutant_means(), sum(counts[1:], counts[0]).alias("readings"),
+        F.size("loads").cast("long").alias("loads"), F.array_min("loads").alias("first_load"), F.array_max("loads").alias("last_load"))

@@ -2,9 +2,10 @@
 
 Requests are independent of each other (every request is scaled within its
 own city set), so each micro-batch is scored on its own with the batch job's
-plan.  The stream's own state drops requests that arrive again.  Each
-micro-batch logs to a folder of its own, and only what that folder lacks, so
-a replay after a restart adds nothing twice and never reads the whole log.
+plan.  The logs are partitioned by ranges of request ids.  A micro-batch looks
+its own ranges up there and leaves out what is logged, so neither a request
+that arrives again nor a replay after a restart adds anything twice.  The
+stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from metrolens.plans.scoring import check_requests, score_requests
 from metrolens.sources.sinks import remove_own_folder, table_exists, write_table
 
 
+# Requests that share a partition of the logs.
+ID_RANGE = 100_000
+
+
 def winners_with_drivers(checked: DataFrame) -> DataFrame:
     """Winner, its rounded composite and its top and bottom drivers per
     valid request."""
@@ -31,11 +36,20 @@ def winners_with_drivers(checked: DataFrame) -> DataFrame:
                       "top_driver", "bottom_driver")
 
 
-def _append_new(df: DataFrame, path: str) -> None:
-    session = df.sparkSession
-    if table_exists(session, path):
-        df = df.join(session.read.parquet(path).select("request_id"), "request_id", "left_anti")
-    df.write.mode("append").parquet(path)
+def _not_logged(batch: DataFrame, logs: list[str]) -> DataFrame:
+    """The batch's requests whose id is in none of the logs, each id once."""
+    session = batch.sparkSession
+    batch = batch.dropDuplicates(["request_id"]).withColumn("id_range", F.floor(F.col("request_id") / ID_RANGE))
+    ranges = [r[0] for r in batch.select("id_range").distinct().collect()]
+    for path in logs:
+        if table_exists(session, path):
+            logged = session.read.parquet(path).where(F.col("id_range").isin(ranges)).select("request_id")
+            batch = batch.join(logged, "request_id", "left_anti")
+    return batch.drop("id_range")
+
+
+def _append(df: DataFrame, path: str) -> None:
+    df.withColumn("id_range", F.floor(F.col("request_id") / ID_RANGE)).write.mode("append").partitionBy("id_range").parquet(path)
 
 
 def run_recommendation_stream(spark: SparkSession, source: str, schema: StructType, cities: DataFrame,
@@ -45,15 +59,15 @@ def run_recommendation_stream(spark: SparkSession, source: str, schema: StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source).dropDuplicates(["request_id"])
+    stream = reader.parquet(source)
     log_path, reject_path = f"{out_dir}/log", f"{out_dir}/rejected"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         stage = f"{out_dir}/stage-{uuid.uuid4().hex}"
-        arrived = write_table(batch, f"{stage}/arrived")
+        arrived = write_table(_not_logged(batch, [log_path, reject_path]), f"{stage}/arrived")
         checked = write_table(check_requests(arrived, cities, max_cities), f"{stage}/checked")
-        _append_new(winners_with_drivers(checked), f"{log_path}/batch_id={batch_id}")
-        _append_new(rq.rejected_requests(checked), f"{reject_path}/batch_id={batch_id}")
+        _append(winners_with_drivers(checked), log_path)
+        _append(rq.rejected_requests(checked), reject_path)
         remove_own_folder(batch.sparkSession, stage)
 
     query = (stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
@@ -61,4 +75,4 @@ def run_recommendation_stream(spark: SparkSession, source: str, schema: StructTy
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.parquet(log_path).drop("batch_id")
+    return spark.read.parquet(log_path).drop("id_range")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from helpers import city_rows
 from metrolens.operators import sensors as se
+from metrolens.plans.sensors import air_quality_upkeep
+from metrolens.sources.day_table import merge_days, read_days
 from metrolens.streaming.sensors import run_daily_stream
 
 READ_SCHEMA = ("location_id long, sensor_id long, parameter string, value double, unit string, "
@@ -125,3 +127,56 @@ def test_local_day_end_matches_calendar_arithmetic(spark, sf001):
     assert len(rows) > len(odd)
     for r in rows:
         assert r.m == _day_end_micros(r.datetime_local), r
+
+
+def test_upkeep_adds_each_load_once(spark):
+    home, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="upkeep-")
+    stations(spark).write.parquet(f"{home}/stations.parquet")
+    city_rows(spark).write.parquet(f"{home}/city_master.parquet")
+    # Made-up readings: one of the second load is late for a day of the first.
+    rows = [(1, 7, "pm25", 10.0, "u", "2024-01-01T10:00:00+05:30", ts("2024-01-01 12:00:00")),
+            (1, 7, "pm25", 10.0, "u", "2024-01-01T10:00:00+05:30", ts("2024-01-01 12:00:00")),
+            (4, 8, "no2", 5.0, "u", "2024-01-01T11:00:00+05:30", ts("2024-01-01 23:59:59")),
+            (1, 7, "PM2.5", 40.0, "u", "2024-01-01T12:00:00+05:30", ts("2024-01-03 00:00:00")),
+            (1, 7, "pm10", 3.0, "u", "2024-01-03T01:00:00+05:30", ts("2024-01-03 01:00:00")),
+            (1, 7, "pm10", 3.0, "u", "not a time", ts("2024-01-03 01:00:00"))]
+    first, third, day = dt.date(2024, 1, 1), dt.date(2024, 1, 3), dt.date(2024, 1, 1)
+
+    def land(landed):
+        spark.createDataFrame(landed, READ_SCHEMA).write.mode("append").parquet(f"{home}/air_readings.parquet")
+        return sorted(tuple(r) for r in air_quality_upkeep(spark, home, f"{out}/a").collect())
+
+    assert land(rows[:3]) == [("Bengaluru", day, None, None, 5.0, 1, 1, first, first), ("Mumbai", day, 10.0, None, None, 1, 1, first, first)]
+    untouched = {f for f in os.listdir(f"{out}/a/days") if "2024" in f}
+    full = [("Bengaluru", day, None, None, 5.0, 1, 1, first, first), ("Mumbai", day, 25.0, None, None, 2, 2, first, third),
+            ("Mumbai", third, None, 3.0, None, 1, 1, third, third)]
+    assert land(rows[3:]) == full
+    assert untouched < {f for f in os.listdir(f"{out}/a/days") if "2024" in f}
+    assert land([]) == full
+    # All loads at once, in a new folder.
+    assert sorted(tuple(r) for r in air_quality_upkeep(spark, home, f"{out}/b").collect()) == full
+
+
+def test_a_load_repeated_after_a_failure_changes_nothing(spark):
+    path = f"{tempfile.mkdtemp(prefix='days-')}/days"
+    sums = "city_name string, measure_date date, load long, pm25_s double, pm25_n long"
+    merge_days(spark.createDataFrame([("A", dt.date(2024, 1, 1), 1, 5.0, 1), ("A", dt.date(2024, 1, 2), 1, 7.0, 1)], sums), path)
+    kept = os.listdir(f"{path}/measure_date=2024-01-02")
+    again = spark.createDataFrame([("A", dt.date(2024, 1, 1), 1, 5.0, 1), ("A", dt.date(2024, 1, 1), 2, 1.0, 2), ("B", dt.date(2024, 1, 1), 2, 9.0, 1)], sums)
+    for _ in range(2):
+        merge_days(again, path)
+        got = sorted(tuple(r) for r in read_days(spark, path, again).select("city_name", "measure_date", "pm25_s", "pm25_n", "loads").collect())
+        assert got == [("A", dt.date(2024, 1, 1), 6.0, 3, [1, 2]), ("A", dt.date(2024, 1, 2), 7.0, 1, [1]), ("B", dt.date(2024, 1, 1), 9.0, 1, [2])]
+    # A date without new rows keeps its files.
+    assert os.listdir(f"{path}/measure_date=2024-01-02") == kept
+
+
+def test_malformed_times_are_reported_and_left_out(spark):
+    rows = readings(spark).unionByName(spark.createDataFrame(
+        [(1, 10, "pm25", 999.0, "u", text, ts("2024-12-31 01:00:00")) for text in ("", "2024-13-01T00:00:00+05:30", "junk")], READ_SCHEMA))
+    for job in (se.sensor_daily, se.sensor_daily_all):
+        assert sorted(job(rows, stations(spark), city_rows(spark)).collect()) == sorted(
+            job(readings(spark), stations(spark), city_rows(spark)).collect())
+    assert se.unreadable_times(rows).count() == 3
+    keys = {r.datetime_local: r for r in se.calendar_keys(rows).collect()}
+    assert keys["junk"].local_date is None and keys["junk"].utc_time is None
