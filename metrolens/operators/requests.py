@@ -90,13 +90,16 @@ def comparison_dedup(requests: DataFrame) -> DataFrame:
     ``first_request_id`` is the smallest request id with the same
     fingerprint, found by a grouped minimum joined back: partial
     aggregation keeps the exchange to one row per fingerprint and
-    partition, even when one content repeats millions of times.
+    partition.  The join has a key of its own, so that both its sides are
+    exchanged and Spark can split the rows of a content that repeats millions of
+    times over several tasks.
     """
     content = [F.col("cities"), F.col("persona"), F.col("user_monthly_income"),
                F.col("years_experience"), F.col("has_children")]
     fp = requests.select("request_id", fingerprint(content).alias("fingerprint"))
     firsts = fp.groupBy("fingerprint").agg(F.min("request_id").alias("first_request_id"))
-    return (fp.join(firsts, "fingerprint")
+    firsts = firsts.select(F.reverse("fingerprint").alias("_key"), "first_request_id")
+    return (fp.withColumn("_key", F.reverse("fingerprint")).join(firsts, "_key")
             .select("request_id", "fingerprint", "first_request_id",
                     (F.col("request_id") != F.col("first_request_id")).alias("is_repeat")))
 

@@ -114,3 +114,26 @@ def relocation_report(spark: SparkSession, base_dir: str, out_dir: str | None =
         "user_id", "position", "city_name", *config.SCORE_COLUMNS, "rank", best.alias("is_best"),
         "top_driver", "top_driver_score", "bottom_driver", "bottom_driver_score",
         "required_income", "delta_pct", "verdict", "total_facilities", "total_beds", "kind"), f"{out_dir}/reports")
+
+
+def offer_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted user and target city: the income needed there to keep up the
+    current living standard, beside the pay offered there lately.
+
+    Unknown targets and the current city are left out, and a target named twice
+    counts once.  A value is null if one that it needs is missing or 0 as a divisor.
+    """
+    t = Tables(spark, base_dir)
+    index = t.city_master.select("city_name", F.col("cost_of_living_index").cast("double").alias("index"))
+    users = rq.profile_reasons(t.user_profiles).where("accepted").select("user_id", "monthly_income", "current_city", "target_cities")
+    users = canonical_city(users, t.city_master, "current_city", "home").where("home IS NOT NULL").join(
+        index.select(F.col("city_name").alias("home"), F.col("index").alias("home_index")), "home")
+    targets = users.withColumn("target", F.explode(split_pipe("target_cities")))
+    targets = canonical_city(targets, t.city_master, "target").where("city_name != home").dropDuplicates(["user_id", "city_name"])
+    recent = ma.recent_months(t.city_months).groupBy("city_name").agg(
+        F.avg("avg_salary_offered").alias("offered_income"), F.avg("avg_rent_2bhk").alias("rent"))
+    rows = targets.join(index, "city_name").join(recent, "city_name", "left").withColumn(
+        "required_income", sa.equivalent(F.col("monthly_income"), F.col("home_index"), F.col("index")))
+    need, offer = F.col("required_income"), F.col("offered_income")
+    return rows.select("user_id", "city_name", "required_income", "offered_income", (safe_div(offer - need, need) * 100).alias("gap_pct"),
+                       (offer >= need).alias("covers"), safe_div(F.col("rent"), offer).alias("rent_share"))

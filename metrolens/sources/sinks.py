@@ -51,30 +51,39 @@ def insert_if_absent(spark: SparkSession, batch: DataFrame, target: str, keys: l
     """Append rows of ``batch`` whose key is not yet stored at ``target``.
 
     The batch is worked out once, into a staging folder beside the target:
-    its first row per key, how many rows had that key, and whether the key
-    is stored already.  The new rows are then appended from there, with
-    ``columns`` only if given.  Returns (source rows, inserted rows, total
-    rows after the load).
+    its first row per key.  The new rows are then appended from there, with
+    ``columns`` only if given, in ranges of the keys.  Of the target, only the key
+    columns are read, and of those only the row groups whose keys overlap the
+    batch's.  Returns (source rows, inserted rows, total rows after the load).
     """
     columns = columns or batch.columns
     others = [c for c in columns if c not in keys]
-    found = batch.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), F.col(order_col)).alias("_row"), F.count(F.lit(1)).alias("_rows"))
+    staging = f"{target.rstrip('/')}_staging_{uuid.uuid4().hex}"
+    staged = write_table(batch.groupBy(*keys).agg(
+        F.min_by(F.struct(*others), F.col(order_col)).alias("_row"), F.count(F.lit(1)).alias("_rows")), staging)
+    source = staged.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
     exists = table_exists(spark, target)
+    fresh = staged
+    before = 0
     if exists:
-        known = spark.read.parquet(target).select(*keys).distinct().withColumn("_known", F.lit(True))
-        found = found.join(known, keys, "left")
-    else:
-        found = found.withColumn("_known", F.lit(None).cast("boolean"))
-    staging = f"{target.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    staged = write_table(found, staging)
-    counts = staged.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count_if(F.col("_known").isNull())).first()
-    if counts[1] or not exists:
-        fresh = staged.where(F.col("_known").isNull())
-        fresh = fresh.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in columns])
-        if exists:
-            stored = spark.read.parquet(target).schema
-            fresh = fresh.select(*[F.col(c).cast(stored[c].dataType) for c in columns])
-        fresh.write.mode("append").parquet(target)
+        stored = spark.read.parquet(target)
+        before = stored.count()
+        fresh = staged.join(overlapping(stored, staged, keys).select(*keys), keys, "left_anti")
+    fresh = fresh.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in columns])
+    if exists:
+        fresh = fresh.select(*[F.col(c).cast(stored.schema[c].dataType) for c in columns])
+    if not exists or not fresh.isEmpty():
+        fresh.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("append").parquet(target)
     remove_own_folder(spark, staging)
-    return counts[0], counts[1], spark.read.parquet(target).count()
+    total = spark.read.parquet(target).count()
+    return source, total - before, total
+
+
+def overlapping(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows whose keys lie between the batch's smallest and largest, a
+    filter that Spark checks against the statistics of each row group."""
+    ends = batch.agg(*(end(k) for k in keys for end in (F.min, F.max))).first()
+    for i, k in enumerate(keys):
+        if ends[2 * i] is not None:
+            stored = stored.where(F.col(k).between(F.lit(ends[2 * i]), F.lit(ends[2 * i + 1])))
+    return stored

@@ -80,3 +80,22 @@ def test_reading_a_table_names_its_missing_columns(spark):
     spark.createDataFrame([(1, "x")], "line_no int, text string").write.parquet(os.path.join(folder, "report_lines.parquet"))
     with pytest.raises(MissingColumnsError, match="report_lines.*file_path"):
         health.control_totals(spark, folder)
+
+
+def test_offer_gap(spark, tmp_path):
+    # Made-up users: padded and repeated targets, an unknown one, an unknown home and a rejected profile.
+    who = ("user_id long, age int, current_city string, target_cities string, monthly_income double, years_experience double, dependents_count int, "
+           "has_children string, persona string, priority_1 string, priority_2 string, priority_3 string, created_at timestamp")
+    rest = (5.0, 0, "no", "early_career", "a", "b", "c", None)
+    users = [(1, 30, " pune", "Delhi| delhi |PUNE|Atlantis|Mumbai", 75000.0, *rest), (2, 30, "Atlantis", "Delhi", 1000.0, *rest),
+             (3, 12, "Pune", "Delhi", 1000.0, *rest), (4, 30, "Chennai", "Hyderabad", 100.0, *rest)]
+    spark.createDataFrame(users, who).write.parquet(f"{tmp_path}/user_profiles.parquet")
+    city_rows(spark).write.parquet(f"{tmp_path}/city_master.parquet")
+    months = [("Delhi", f"{2022 + m // 12}-{m % 12 + 1:02}", 1000.0 if m < 3 else 92000.0, 23000.0) for m in range(15)] + [("Mumbai", "2024-01", 0.0, 5.0)]
+    spark.createDataFrame(months, "city_name string, year_month string, avg_salary_offered double, avg_rent_2bhk double").selectExpr(
+        "*", "1L AS record_id", "1 AS city_id", "0D AS avg_aqi", "0D AS avg_rent_1bhk", "0D AS job_postings_index", "0D AS cost_of_living_index",
+        "0D AS hospital_utilization_rate", "'' AS disease_outbreak_flag", "0D AS rainfall_mm", "0D AS temperature_avg").write.parquet(
+        f"{tmp_path}/city_months.parquet")
+    got = sorted(tuple(r) for r in relocation.offer_gap(spark, str(tmp_path)).collect())
+    assert got == [(1, "Delhi", 92000.0, 92000.0, 0.0, True, 0.25), (1, "Mumbai", 100000.0, 0.0, -100.0, False, None),
+                   (4, "Hyderabad", 94.44, None, None, None, None)]
