@@ -15,33 +15,40 @@ from metrolens.sources.tables import read_table
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.IGNORECASE | re.DOTALL)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>""", re.IGNORECASE | re.DOTALL)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 # Elements that never hold article text.
 DROPPED = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
-# Words in a class, id or role that mark a part as not being the article.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s\"'=_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|pagination|footer|site-header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"share|social|related|comments?|comment-list|respond|disqus|complementary|contentinfo)(?=$|[\s\"'_-])", re.IGNORECASE)
+# A class, id or role marks a part as not being the article if it is made up of
+# these words and perhaps some of those that only say where or what kind of box it is.
+BOILERPLATE = set("ad ads advert adverts advertisement sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
+                  "pagination footer masthead cookie cookies consent notice popup modal newsletter subscribe share sharing social related comment "
+                  "comments respond disqus complementary contentinfo".split())
+PLACES = set("site page main primary secondary top bottom left right inner outer box bar block wrapper wrap container area section widget "
+             "unit slot list item items link links button buttons icons posts articles stories form thread header content".split())
+COMMENTS = {"comment", "comments", "respond", "disqus"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 # An opening tag of the key ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-# Containers made for the article start ahead; a sibling needs this share of the best score.
+# Containers made for the article start ahead; another article needs this share of the best score.
 HEAD_START = {"article": 25.0, "main": 15.0}
 SIBLING_SHARE = 0.2
+# Deeper elements count as siblings, as in browsers.
+MAX_DEPTH = 512
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "depth", "dropped", "score", "chars", "linked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.depth: int = parent.depth + 1 if parent else 0
         self.score, self.chars, self.linked = HEAD_START.get(tag, 0.0), 0, 0
 
     def above(self) -> Iterator[Node]:
@@ -54,9 +61,13 @@ class Node:
 def _is_boilerplate(tag: str, attributes: str, node: Node) -> bool:
     if tag in DROPPED or tag == "header" and all(x.tag != "article" for x in node.above()):
         return True
-    if not attributes or tag in ("body", "html", "article", "main"):
+    if not attributes or tag in HEADINGS or tag in ("body", "html"):
         return False
-    return bool(HIDDEN.search(attributes)) or any(BOILERPLATE.search(m[1].strip("\"'")) for m in NAMED.finditer(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    marks = COMMENTS if tag in HEAD_START else BOILERPLATE
+    names = [re.split("[-_]+", name) for m in NAMED.finditer(attributes) for name in m[1].strip("\"'").lower().split()]
+    return any(marks & set(words) and all(w in marks or w in PLACES or w.isdigit() for w in words) for words in names)
 
 
 def blocks(page: str) -> list[tuple[Node, str, int]]:
@@ -102,6 +113,8 @@ def blocks(page: str) -> list[tuple[Node, str, int]]:
         ended = ENDS.get(tag, set()) | {"p"}
         while node.tag in ended and node.parent:
             node = node.parent
+        if node.depth == MAX_DEPTH and node.parent:
+            node = node.parent
         node = Node(tag, node, node.dropped or _is_boilerplate(tag, m[4], node))
     if at < len(page):
         pieces.append(page[at:])
@@ -114,15 +127,18 @@ def main_text(page: str | None) -> str:
 
     Each block gives its container a point, one for each comma and up to
     three for its length; the ancestors further up get ever smaller shares.
-    A container's points shrink with the share of its text inside links.  The
-    best container is kept whole, with the siblings that score well beside it.
+    A container's points shrink with the share of its text inside links.
+
+    The best container is kept whole.  Around it, all blocks are kept that are not
+    mostly links: those of the article or main element that it lies in, or else
+    those of its siblings.  Of several articles, those that score well are kept.
     """
     found = blocks(page or "")
     if not found:
         return ""
     nodes: dict[int, Node] = {}
     for node, text, linked in found:
-        own = node.parent if node.tag in ("p", "pre", "blockquote", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6") else node
+        own = node.parent if node.tag in {"p", "pre", "blockquote", "li", "td"} | HEADINGS else node
         points = 1 + text.count(",") + min(len(text) // 100, 3)
         for level, x in enumerate((own or node).above()):
             nodes[id(x)] = x
@@ -131,15 +147,26 @@ def main_text(page: str | None) -> str:
             x.linked += linked
     value = {k: x.score * (1 - x.linked / max(x.chars, 1)) for k, x in nodes.items()}
     best = nodes[max(value, key=value.get)]
-    kept = {id(best)} | {k for k, x in nodes.items() if x.parent is best.parent and best.parent
-                         and value[k] >= max(10.0, SIBLING_SHARE * value[id(best)])}
-    return "\n".join(text for node, text, _ in found if any(id(x) in kept for x in node.above()))
+    around = next((x for tag in HEAD_START for x in best.above() if x.tag == tag), None)
+    if not around:
+        around = best
+        # Go up to the first element with other text, past mere wrappers.
+        while around.parent and around.chars == best.chars:
+            around = around.parent
+    kept = {id(around)} | {k for k, x in nodes.items() if x.tag == around.tag == "article" and x.parent is around.parent
+                           and value[k] >= max(10.0, SIBLING_SHARE * value[id(best)])}
+
+    def belongs(node: Node, text: str, linked: int) -> bool:
+        above = {id(x) for x in node.above()}
+        return id(best) in above or bool(kept & above) and (around.tag == "article" or 2 * linked <= len(text))
+
+    return "\n".join(text for node, text, linked in found if belongs(node, text, linked))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every page.
 
-    A null, empty or text-free page gives an empty text.  Broken markup is
+    A null, empty or text-free page gives an empty text.  Repeated rows all stay.  Broken markup is
     read as a browser would: open elements end with their parents, and
     unknown tags count as containers.
     """
