@@ -20,7 +20,7 @@ SIMILARITY = 0.8
 # Least share of the shingles of two linked texts, counted together, that both have.
 OVERLAP = SIMILARITY / (1 + SIMILARITY)
 SLACK = 1e-6  # for rounding
-# Shingle frequencies are kept for so many hash slots (4 bytes each), whatever the size of the corpus.
+# Shingle frequencies are kept for so many hash slots (a byte each), whatever the size of the corpus.
 FREQUENCY_SLOTS = 1 << 22
 # Texts are told apart by size in steps of this ratio when their shingles are matched.
 SIZE_STEP = 1.02
@@ -82,20 +82,20 @@ def _contested(members: DataFrame) -> DataFrame:
 
 
 def _shingle_frequencies(texts: DataFrame) -> np.ndarray:
-    """How many distinct shingles of all texts fall into each hash slot."""
+    """How many distinct shingles of all texts fall into each hash slot, as a power of 2 (0 for one or none)."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENCY_SLOTS, np.int64)
+        total = np.zeros(FREQUENCY_SLOTS, np.int32)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("text")):
                 np.add.at(total, (shingles(data, offsets)[1] % FREQUENCY_SLOTS).astype(np.int64), 1)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
 
-    sums = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.least(F.sum("n"), F.lit(2 ** 32 - 1)).alias("n"))
-    found = sums.toArrow()
-    out = np.zeros(FREQUENCY_SLOTS, np.uint32)
-    out[found["slot"].to_numpy()] = found["n"].to_numpy()
+    sums = texts.select("text").mapInArrow(count, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = sums.filter("n > 1").select("slot", F.ceil(F.log2("n")).cast("byte").alias("power")).toArrow()
+    out = np.zeros(FREQUENCY_SLOTS, np.uint8)
+    out[found["slot"].to_numpy()] = found["power"].to_numpy()
     return out
 
 
@@ -119,7 +119,7 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
                 sizes = np.bincount(owner, counts, len(offsets) - 1).astype(np.int64)
                 before = np.cumsum(counts) - counts
                 before -= (np.cumsum(sizes) - sizes)[owner]
-                keep = np.flatnonzero((before <= (1 - SIMILARITY) * sizes[owner] + SLACK) & (often > 1))
+                keep = np.flatnonzero((before <= (1 - SIMILARITY) * sizes[owner] + SLACK) & (often > 0))
                 rows = pa.array(owner[keep] + first)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[keep].view(np.int64)), batch.column("doc_id").take(rows), batch.column("class_id").take(rows),
