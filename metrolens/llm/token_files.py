@@ -9,6 +9,7 @@ longer than a frame goes on into the next one.
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -26,8 +27,10 @@ from metrolens.session import run_dir
 from metrolens.sources.tables import read_table
 
 FRAME_IDS = BLOCK_IDS * FRAME_BLOCKS
-# Texts are tokenized in groups of about this many bytes.
-GROUP_BYTES = 16 << 20
+# Texts are tokenized in groups of about this many bytes, and so many words or
+# texts at once: a tokenizer's results take far more memory than the ids in them.
+GROUP_BYTES = 8 << 20
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 1 << 14, 32
 
 FRAME_COLUMNS = ("part int, frame int, first_id long, first_document long, doc_ids array<{id}>, lengths array<long>, "
                  "used_ids array<int>, counts array<int>, blocks array<binary>, checks array<long>, begun boolean, open boolean")
@@ -54,13 +57,19 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int, by_word: bo
         per_text = pc.list_value_length(pieces).to_numpy()
     else:
         entries, rows, per_text = texts.to_pylist(), np.arange(len(texts)), np.ones(len(texts), np.int64)
+    ids, sizes = [], []
+    step = WORDS_AT_ONCE if by_word else TEXTS_AT_ONCE
+    for k in range(0, len(entries), step):
+        coded = [x.ids for x in tokenizer.encode_batch_fast(entries[k:k + step], add_special_tokens=False)]
+        sizes += map(len, coded)
+        ids.append(np.fromiter(itertools.chain.from_iterable(coded), np.int32))
     # The end id is one more entry, which follows the last piece of every text.
-    coded = [x.ids for x in tokenizer.encode_batch_fast(entries, add_special_tokens=False)] + [[end_id]]
-    sizes = np.array([len(x) for x in coded], np.int64)
+    ids.append(np.array([end_id], np.int32))
+    sizes = np.array([*sizes, 1], np.int64)
     ends = np.cumsum(per_text)
     rows = np.insert(rows.astype(np.int64), ends, len(entries))
     before = np.concatenate([[0], np.cumsum(sizes[rows])])
-    return _ragged(np.concatenate(coded).astype(np.int64), sizes, rows), np.diff(before[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])])
+    return _ragged(np.concatenate(ids), sizes, rows), np.diff(before[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])])
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array]]:
