@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK_IDS = 1024
-FRAME_BLOCKS = 4096
+FRAME_BLOCKS = 2048
 # Followed contexts are filed by hash, in so many places per block and order.
 CONTEXT_BITS = 9
 STREAK = 7  # longest run of right predictions that is told apart

@@ -29,7 +29,7 @@ from metrolens.sources.tables import read_table
 FRAME_IDS = BLOCK_IDS * FRAME_BLOCKS
 # Texts are tokenized in groups of about this many bytes, and so many words or
 # texts at once: a tokenizer's results take far more memory than the ids in them.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 WORDS_AT_ONCE, TEXTS_AT_ONCE = 1 << 14, 32
 
 FRAME_COLUMNS = ("part int, frame int, first_id long, first_document long, doc_ids array<{id}>, lengths array<long>, "
@@ -75,12 +75,13 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int, by_word: bo
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array]]:
     """(part, doc_ids, texts) of some documents at a time."""
     for batch in batches:
-        texts = pc.fill_null(batch.column("text"), "").cast(pa.large_string())
-        group = np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(sizes)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:
-                yield batch.column("part")[0].as_py(), batch.column("doc_id")[a:b], texts[a:b]
+                texts = pc.fill_null(batch.column("text")[a:b], "").cast(pa.large_string())
+                yield batch.column("part")[0].as_py(), batch.column("doc_id")[a:b], texts
 
 
 class _Frames:
@@ -148,6 +149,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     schema = docs.sparkSession.createDataFrame([], columns).toArrow().schema
 
     def frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task per core.  More threads only cost memory, which they keep.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Tokenizer.from_str(tokenizer)
         open_frame = None
         for part, doc_ids, texts in _groups(batches):
