@@ -73,7 +73,7 @@ def _rates(steps: list[tuple[float, list[float]]]) -> Column:
 
 def held_down(targets: np.ndarray, present: np.ndarray, most: np.ndarray) -> np.ndarray:
     """Targets of at most ``most`` times the present shares; what that frees goes to the other domains."""
-    limits = most * present
+    limits = np.multiply(most, present, where=np.isfinite(most), out=np.full(len(most), np.inf))
     low = np.minimum(targets, limits)
     free = np.where(targets <= limits, targets, 0)
     return low + free / free.sum() * (targets.sum() - low.sum()) if free.sum() else targets
