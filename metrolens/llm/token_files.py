@@ -9,6 +9,7 @@ longer than a frame goes on into the next one.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import zlib
@@ -31,6 +32,7 @@ FRAME_IDS = BLOCK_IDS * FRAME_BLOCKS
 # texts at once: a tokenizer's results take far more memory than the ids in them.
 GROUP_BYTES = 4 << 20
 WORDS_AT_ONCE, TEXTS_AT_ONCE = 1 << 14, 32
+KNOWN_WORDS = 1 << 20
 
 FRAME_COLUMNS = ("part int, frame int, first_id long, first_document long, doc_ids array<{id}>, lengths array<long>, "
                  "used_ids array<int>, counts array<int>, blocks array<binary>, checks array<long>, begun boolean, open boolean")
@@ -44,32 +46,62 @@ def _ragged(values: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.nda
     return values[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(shift, sizes)]
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
+class _Encoder:
+    """A tokenizer that remembers the ids of about the first KNOWN_WORDS distinct words it was given."""
+
+    def __init__(self, content: str):
+        self.tokenizer = Tokenizer.from_str(content)
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.array([], np.int32), np.array([], np.int64)
+
+    def encode(self, entries: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the entries in a row, and how many each entry has."""
+        ids, sizes = [np.array([], np.int32)], []
+        for k in range(0, len(entries), at_once):
+            coded = [x.ids for x in self.tokenizer.encode_batch_fast(entries[k:k + at_once], add_special_tokens=False)]
+            sizes += map(len, coded)
+            ids.append(np.fromiter(itertools.chain.from_iterable(coded), np.int32))
+        return np.concatenate(ids), np.array(sizes, np.int64)
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and sizes of some entries, and the entry of each of the distinct words."""
+        rows = pc.index_in(words, value_set=self.words)
+        new = words.filter(rows.is_null())
+        ids, sizes = self.encode(new.to_pylist(), WORDS_AT_ONCE)
+        ids, sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        rows = pc.fill_null(rows, -1).to_numpy().astype(np.int64)
+        rows[rows < 0] = np.arange(len(self.words), len(sizes))
+        if len(self.words) < KNOWN_WORDS:
+            self.words, self.ids, self.sizes = pa.concat_arrays([self.words, new]), ids, sizes
+        return ids, sizes, rows
+
+
+@functools.lru_cache(1)
+def _encoder(content: str) -> _Encoder:
+    """The encoder of a Python worker, which keeps it from one task to the next."""
+    return _Encoder(content)
+
+
+def encode_texts(texts: pa.Array, encoder: _Encoder, end_id: int, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in a row, and how many each text has with its end id.
 
     ``by_word`` encodes every distinct word once.  It gives the same ids if the
     tokenizer drops white space and never joins what white space parts.
     """
-    pieces = pc.ascii_split_whitespace(texts) if by_word else None
     if by_word:
+        pieces = pc.ascii_split_whitespace(texts)
         words = pieces.flatten().dictionary_encode()
-        entries, rows = words.dictionary.to_pylist(), words.indices.to_numpy()
-        per_text = pc.list_value_length(pieces).to_numpy()
+        ids, sizes, entries = encoder.encode_words(words.dictionary)
+        rows, per_text = entries[words.indices.to_numpy()], pc.list_value_length(pieces).to_numpy()
     else:
-        entries, rows, per_text = texts.to_pylist(), np.arange(len(texts)), np.ones(len(texts), np.int64)
-    ids, sizes = [], []
-    step = WORDS_AT_ONCE if by_word else TEXTS_AT_ONCE
-    for k in range(0, len(entries), step):
-        coded = [x.ids for x in tokenizer.encode_batch_fast(entries[k:k + step], add_special_tokens=False)]
-        sizes += map(len, coded)
-        ids.append(np.fromiter(itertools.chain.from_iterable(coded), np.int32))
+        ids, sizes = encoder.encode(texts.to_pylist(), TEXTS_AT_ONCE)
+        rows, per_text = np.arange(len(texts)), np.ones(len(texts), np.int64)
     # The end id is one more entry, which follows the last piece of every text.
-    ids.append(np.array([end_id], np.int32))
-    sizes = np.array([*sizes, 1], np.int64)
+    ids, sizes = np.append(ids, np.int32(end_id)), np.append(sizes, 1)
     ends = np.cumsum(per_text)
-    rows = np.insert(rows.astype(np.int64), ends, len(entries))
+    rows = np.insert(rows, ends, len(sizes) - 1)
     before = np.concatenate([[0], np.cumsum(sizes[rows])])
-    return _ragged(np.concatenate(ids), sizes, rows), np.diff(before[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])])
+    return _ragged(ids, sizes, rows), np.diff(before[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])])
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array]]:
@@ -151,7 +183,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     def frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a task per core.  More threads only cost memory, which they keep.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_str(tokenizer)
+        encoder = _encoder(tokenizer)
         open_frame = None
         for part, doc_ids, texts in _groups(batches):
             open_frame = open_frame or _Frames(schema, part)
@@ -208,10 +240,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("frame", "ids"))).alias("pieces")).select(
         "part", "doc_id", "start", F.expr("aggregate(pieces, X'', (all, piece) -> all || piece.ids)").alias("ids"))
     whole = frames.mapInArrow(documents, piece).filter("whole").select("part", "doc_id", "start", "ids")
-    # One row per part: its first id, counted over all parts.
+    # One row per part: its first id, counted over all parts.  It goes to the ids, which are far too many to be shuffled.
     totals = frames.groupBy("part").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, b) -> a + b)")).alias("n")).select(
         "part", F.expr("sum(n) OVER (ORDER BY part) - n").alias("before"))
-    return whole.unionByName(joined).join(totals, "part").select(
+    return whole.unionByName(joined).join(F.broadcast(totals), "part").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "ids")
 
 

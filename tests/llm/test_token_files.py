@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,6 +46,29 @@ def test_files_hold_the_tokenizers_ids(spark, tmp_path, monkeypatch, by_word):
         start += len(ids)
 
 
+def test_a_known_word_is_not_tokenized_again(monkeypatch):
+    encoder = token_files._Encoder(token_files.tokenizer_file("word_bpe_49k.json"))
+    given, encode = [], encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda entries, at_once: given.append(entries) or encode(entries, at_once))
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 4)
+    for text in ["one two one", "two three four one", "five two", "five  four", ""]:
+        ids, lengths = token_files.encode_texts(pa.array([text, ""], pa.large_string()), encoder, 1, True)
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == [*want, 1, 1] and lengths.tolist() == [len(want) + 1, 1]
+    assert given == [["one", "two", ""], ["three", "four"], ["five"], ["five"], []]  # no more words are kept after the fifth
+
+
+def test_ids_are_read_without_a_shuffle(spark, tmp_path):
+    docs = spark.createDataFrame([(k, "some words to store") for k in range(50)], "doc_id long, text string").repartition(4)
+    token_files.write_token_files(docs, str(tmp_path / "ids"), token_files.tokenizer_file("word_bpe_49k.json"), 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the sizes were not known to be small
+    try:
+        plan = token_files.read_token_files(spark, str(tmp_path / "ids"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_damage_is_noticed(spark, tmp_path):
     docs = spark.createDataFrame([(1, "some words to store")], "doc_id long, text string")
     token_files.write_token_files(docs, str(tmp_path / "ids"), token_files.tokenizer_file("word_bpe_49k.json"), 1)
