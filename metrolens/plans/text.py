@@ -53,9 +53,10 @@ def append_recommendation_log(spark: SparkSession, base_dir: str, log_path: str,
                               predictions: DataFrame | None = None) -> tuple[int, int, int]:
     """Append one row per prediction to the log at ``log_path``, skipping
     request ids already logged (first row per id wins within a batch).
-    Without ``predictions``, the saved recommender makes them."""
+    Without ``predictions``, the saved recommender makes them.  They are
+    stored first, as the log rows and their explanations both read them."""
     if predictions is None:
-        predictions = pm.predicted_cities(spark, base_dir)
+        predictions = sinks.write_table(pm.predicted_cities(spark, base_dir), f"{run_dir(spark, 'predictions')}/cities")
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = log_rows(spark, base_dir, predictions, created_at, model_version)
     return sinks.insert_if_absent(spark, rows, log_path, ["request_id"], "request_id")

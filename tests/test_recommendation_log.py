@@ -2,7 +2,10 @@ import datetime as dt
 import os
 import tempfile
 
-from metrolens.plans.text import append_recommendation_log
+from pyspark.sql import functions as F
+
+from metrolens.plans import ml
+from metrolens.plans.text import append_recommendation_log, recommendation_history, recommendation_log
 
 
 def test_predictions_are_logged_once(spark, sf0001):
@@ -21,3 +24,21 @@ def test_predictions_are_logged_once(spark, sf0001):
     assert append(users, 0.9, 2) == (3, 1, 3)
     rows = {r.request_id: (r.city_id, r.confidence, r.created_at.day) for r in spark.read.parquet(log).collect()}
     assert rows == {users[0]: (city.city_id, 0.5, 1), users[1]: (city.city_id, 0.5, 1), users[2]: (city.city_id, 0.9, 2)}
+
+
+def test_each_profile_is_scored_once(spark, sf0001, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def confidence(user_id):
+        scored.add(1)
+        return 0.5
+
+    # User 1 has two predictions, the last one has no user, and no city is called Nowhere.
+    made = spark.createDataFrame([(1, "Nowhere"), (1, "Nowhere"), (2, None), (3, "Nowhere"), (None, "Nowhere")],
+                                 "user_id long, predicted_city string")
+    monkeypatch.setattr(ml, "predicted_cities", lambda *_: made.withColumn("confidence", confidence("user_id")))
+    log = recommendation_log(spark, sf0001)
+    assert scored.value == made.count()
+    assert sorted((r.request_id, r.city_id, r.confidence) for r in log.collect()) == [(1, None, 0.5), (2, None, 0.5), (3, None, 0.5)]
+    assert [(r.seq, r.request_id) for r in recommendation_history(spark, sf0001).collect()] == [(1, 1), (2, 2), (3, 3)]
