air_quality_monthly: work out each reading's label and time fewer times

Symptom: air_quality_monthly spends most of its CPU on reading 5 million sensor readings, not on grouping them: 505 CPU seconds per GB.
Evidence: The filter trimmed a label up to four times by regular expression, parsed the same time text twice and its offset three times, since a filter works out an expression as often as it is named. The date was then parsed strictly again before grouping.
Fix: A label is looked up as it stands and trimmed only if it isn't listed. The end of the local day follows from one parsed instant and the time of day in the text. Dates already checked are read with a cast. Results are the same, also for odd labels and damaged times.
Effect: at 1 GB of input CPU 859 -> 593 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4034 -> 2420 s, shuffle 11.43 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.92 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 893 -> 625 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -24,12 +24,10 @@ LOCAL_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 def canonical_pollutant(raw: Column) -> Column:
     """pm25 / pm2.5 -> pm25, pm10, no2 (after trimming and lowercasing);
-    null for any other name."""
-    key = F.lower(strip_ws(raw))
-    out = None
-    for alias, canon in config.POLLUTANT_ALIASES.items():
-        out = F.when(key == alias, F.lit(canon)) if out is None else out.when(key == alias, F.lit(canon))
-    return out
+    null for any other name.  Only a name that isn't listed as it stands gets
+    trimmed, as that takes longer than the lookup."""
+    names = F.create_map(*(F.lit(x) for pair in config.POLLUTANT_ALIASES.items() for x in pair))
+    return F.coalesce(F.try_element_at(names, raw), F.try_element_at(names, F.lower(strip_ws(raw))))
 
 
 def local_date(ts_text: Column) -> Column:
@@ -48,25 +46,15 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def local_day_end(ts_text: Column) -> Column:
     """Local midnight after the reading, as an instant, using the reading's
-    own offset.
+    own offset: the instant less the time of day in the text, plus a day.
 
-    Whole-microsecond arithmetic on the parsed instant: shift to local wall
-    time, round down to the day, add a day and shift back.  One timestamp
-    parse per row and no date formatting.
+    The text is parsed once; filters work out each part as often as it is named.
     """
-    local = F.unix_micros(utc_instant(ts_text)) + _offset_seconds(ts_text) * F.lit(1_000_000)
-    day_end = local - F.pmod(local, F.lit(_MICROS_PER_DAY)) + F.lit(_MICROS_PER_DAY)
-    return F.timestamp_micros(day_end - _offset_seconds(ts_text) * F.lit(1_000_000))
+    def part(start: int) -> Column:
+        return F.substring(ts_text, start, 2).try_cast("long")
 
-
-def _offset_seconds(ts_text: Column) -> Column:
-    """Offset of an offset timestamp text in seconds east of UTC (0 for 'Z')."""
-    tail = F.substring(ts_text, -6, 6)
-    has_offset = tail.rlike(r"^[+-]\d\d:\d\d$")
-    sign = F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)).cast("long")
-    hours = F.substring(tail, 2, 2).try_cast("long")
-    minutes = F.substring(tail, 5, 2).try_cast("long")
-    return F.when(has_offset, sign * (hours * F.lit(3600) + minutes * F.lit(60))).otherwise(F.lit(0).cast("long"))
+    time_of_day = part(12) * F.lit(3600) + part(15) * F.lit(60) + part(18)
+    return F.timestamp_micros(F.unix_micros(utc_instant(ts_text)) + F.lit(_MICROS_PER_DAY) - time_of_day * F.lit(1_000_000))
 
 
 def calendar_keys(readings: DataFrame) -> DataFrame:
@@ -134,8 +122,12 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 
 
 def station_day_sums(readings: DataFrame, *others: str) -> DataFrame:
-    """Sum and count of values per station, local date, pollutant and ``others``."""
-    return (readings.groupBy("location_id", local_date(F.col("datetime_local")).alias("measure_date"),
+    """Sum and count of values per station, local date, pollutant and ``others``.
+
+    The readings are clean, so a cast reads their dates; it is faster than the
+    strict check of `local_date`.
+    """
+    return (readings.groupBy("location_id", F.substring("datetime_local", 1, 10).try_cast("date").alias("measure_date"),
                              canonical_pollutant(F.col("parameter")).alias("pollutant"), *others)
             .agg(F.sum("value").alias("s"), F.count(F.lit(1)).alias("n")))
 

@@ -57,6 +57,25 @@ def test_local_date_and_instant(spark):
     assert r.utc_time == dt.datetime(2024, 2, 29, 20, 30)
 
 
+def test_odd_labels_and_times(spark):
+    # Made-up labels and times, some deliberately damaged.
+    labels = {"pm25": "pm25", " PM2.5\t": "pm25", "pm10\ufeff": "pm10", "NO2": "no2", "pm 10": None, "o3": None, "": None, None: None}
+    found = spark.createDataFrame([(x,) for x in labels], "raw string").select(se.canonical_pollutant(F.col("raw"))).collect()
+    assert [r[0] for r in found] == list(labels.values())
+    ends = {"2024-02-28T23:59:59+05:30": "2024-02-28 18:30:00", "2024-02-28T00:00:00-03:00": "2024-02-29 03:00:00",
+            "1969-12-31T12:00:01Z": "1970-01-01 00:00:00", "2024-01-05T24:00:00+05:30": None, "2024-01-05T1:00:00+05:30": None,
+            "2024-01-05T01:00:00": None, "2024-01-05": None, "2023-02-29T01:00:00Z": None, "": None, None: None}
+    found = spark.createDataFrame([(x,) for x in ends], "text string").select(se.local_day_end(F.col("text")).cast("string")).collect()
+    assert [r[0] for r in found] == list(ends.values())
+
+
+def test_each_reading_is_parsed_once(spark):
+    daily = se.sensor_daily_all(readings(spark), stations(spark), city_rows(spark))
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    # Once to check the date and once for the instant; a label is trimmed once before and once after repeats are removed.
+    assert plan.count("gettimestamp(") == 2 and plan.count("regexp_replace(") == 2
+
+
 def test_daily_batch(spark):
     out = {(r.city_name, r.measure_date): r for r in
            se.sensor_daily(readings(spark), stations(spark), city_rows(spark), dt.date(2024, 12, 31), 90).collect()}
